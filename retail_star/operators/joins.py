@@ -29,3 +29,16 @@ def lookup_key(lines: DataFrame, dim: DataFrame, natural: str, key: str, *,
     left_key = F.col(natural)
     cond = left_key.eqNullSafe(F.col("_nk")) if null_safe else left_key == F.col("_nk")
     return lines.join(right, cond, "left").drop("_nk")
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str, columns: list[str],
+                   row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Left-join dimension ``columns`` onto ``fact`` by surrogate ``key``.
+
+    Every fact row is kept (a missing dimension row gives nulls). The
+    dimension side is broadcast only after its size is checked.
+    """
+    right = dim.select(F.col(key).alias("_dk"), *columns)
+    if fits_broadcast(right, row_limit):
+        right = F.broadcast(right)
+    return fact.join(right, fact[key] == F.col("_dk"), "left").drop("_dk")
