@@ -1,0 +1,80 @@
+"""Exactly-once outputs for ``foreachBatch`` without deleting anything.
+
+Each micro-batch writes its outputs to new attempt folders and then appends
+one log entry naming them. A batch whose entry exists is skipped when Spark
+replays it after a restart; an attempt that failed before logging leaves
+folders that no reader ever sees. Readers take, per batch id, the first
+logged attempt.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_LOG_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("attempt", T.StringType()),
+])
+
+
+class BatchLog:
+    """Outputs of a streaming job, one folder per (output, batch, attempt)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
+        except AnalysisException:
+            return None
+
+    def _entries(self, name: str, before: int | None = None) -> list[tuple[int, str]]:
+        """(batch_id, path) of the first logged attempt of each batch; the
+        log holds one row per output and batch, so it stays small."""
+        log = self._log()
+        if log is None:
+            return []
+        log = log.where(F.col("name") == name)
+        if before is not None:
+            log = log.where(F.col("batch_id") < before)
+        first = log.groupBy("batch_id").agg(F.min_by("path", "attempt").alias("path"))
+        return [(r["batch_id"], r["path"]) for r in first.orderBy("batch_id").collect()]
+
+    def committed(self, batch_id: int) -> bool:
+        log = self._log()
+        return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
+
+    def write(self, batch_id: int, outputs: Mapping[str, DataFrame]) -> None:
+        """Write every output of a batch, then log them together."""
+        attempt = uuid.uuid4().hex
+        rows = []
+        for name, df in outputs.items():
+            path = f"{self.root}/{name}/batch={batch_id}-{attempt}"
+            df.write.mode("errorifexists").parquet(path)
+            rows.append((batch_id, name, path, attempt))
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append") \
+            .parquet(f"{self.root}/_log")
+
+    def read_all(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """Union of every committed batch's ``name`` output."""
+        paths = [p for _, p in self._entries(name, before)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_latest(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """The ``name`` output of the last committed batch (a full version)."""
+        entries = self._entries(name, before)
+        if not entries:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(entries[-1][1])
