@@ -18,7 +18,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the folder the
+    SparkContext already checkpoints into).
 
     Raises when the session names none: a machine-local folder would break
     on a cluster, so the caller must configure one.
@@ -26,6 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
