@@ -6,8 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from retail_star.config import BROADCAST_ROW_LIMIT
-
 from retail_star.operators.joins import lookup_key
 
 FACT_COLUMNS = (
@@ -16,17 +14,16 @@ FACT_COLUMNS = (
 )
 
 
-def fact_ventas(lines: DataFrame, dims: Mapping[str, DataFrame],
-                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def fact_ventas(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """One fact row per feature line, repeated lines included.
 
     Region follows each line's own country, not the customer's first one.
     Null stock codes and countries find their dimension's null row.
     """
     out = lookup_key(lines, dims["dim_producto"], "stock_code", "producto_key",
-                     null_safe=True, row_limit=row_limit)
-    out = lookup_key(out, dims["dim_cliente"], "customer_id", "cliente_key", row_limit=row_limit)
-    out = lookup_key(out, dims["dim_fecha"], "date", "fecha_key", row_limit=row_limit)
+                     null_safe=True)
+    out = lookup_key(out, dims["dim_cliente"], "customer_id", "cliente_key")
+    out = lookup_key(out, dims["dim_fecha"], "date", "fecha_key")
     out = lookup_key(out, dims["dim_region"], "country", "region_key",
-                     null_safe=True, row_limit=row_limit)
+                     null_safe=True)
     return out.select(*FACT_COLUMNS)

@@ -1,44 +1,41 @@
-"""Dimension lookups for the fact table, broadcast only behind a size check."""
+"""Dimension lookups for the fact table.
+
+No join is forced to broadcast: Spark broadcasts a side only when its size
+estimate is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+execution switches a shuffle join to a broadcast at run time only when the
+measured size of the side is under its threshold. Larger dimensions are
+joined by shuffle, where adaptive execution splits skewed keys (one
+wholesale customer can carry a large share of all lines).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_star.config import BROADCAST_ROW_LIMIT
-
 
-def fits_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``dim`` has at most ``row_limit`` rows. Counts at most
-    ``row_limit + 1`` rows, so the check stays cheap on a large table."""
-    return dim.limit(row_limit + 1).count() <= row_limit
+def at_most_rows(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows. Counts at most
+    ``limit + 1`` rows, so the check stays cheap on a large table."""
+    return df.limit(limit + 1).count() <= limit
 
 
 def lookup_key(lines: DataFrame, dim: DataFrame, natural: str, key: str, *,
-               null_safe: bool = False, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+               null_safe: bool = False) -> DataFrame:
     """Left-join ``dim``'s surrogate ``key`` onto ``lines`` by ``natural`` key.
 
     ``null_safe`` makes a null natural key match the dimension's null row.
-    A dimension within ``row_limit`` rows is broadcast; a larger one is
-    joined by shuffle, where adaptive execution splits skewed keys (one
-    wholesale customer can carry a large share of all lines).
     """
     right = dim.select(F.col(natural).alias("_nk"), F.col(key))
-    if fits_broadcast(right, row_limit):
-        right = F.broadcast(right)
     left_key = F.col(natural)
     cond = left_key.eqNullSafe(F.col("_nk")) if null_safe else left_key == F.col("_nk")
     return lines.join(right, cond, "left").drop("_nk")
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, key: str, columns: list[str],
-                   row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Left-join dimension ``columns`` onto ``fact`` by surrogate ``key``.
 
-    Every fact row is kept (a missing dimension row gives nulls). The
-    dimension side is broadcast only after its size is checked.
+    Every fact row is kept (a missing dimension row gives nulls).
     """
     right = dim.select(F.col(key).alias("_dk"), *columns)
-    if fits_broadcast(right, row_limit):
-        right = F.broadcast(right)
     return fact.join(right, fact[key] == F.col("_dk"), "left").drop("_dk")

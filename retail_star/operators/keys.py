@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_star.config import SMALL_TABLE_ROWS
+from retail_star.operators.joins import at_most_rows
 from retail_star.session import materialize
 
 _POSITION_BITS = 33
@@ -30,8 +32,15 @@ def assign_keys(df: DataFrame, key: str, order: Sequence[Column | str],
 
     ``start`` may be a scalar Column (e.g. a scalar subquery holding the
     largest existing key) to continue an existing numbering.
+
+    A table of at most ``SMALL_TABLE_ROWS`` rows (checked by counting) is
+    numbered by one ``row_number`` window; a larger one by range partitions
+    and offsets.
     """
     start_col = start if isinstance(start, Column) else F.lit(int(start))
+    if at_most_rows(df, SMALL_TABLE_ROWS):
+        numbered = F.row_number().over(Window.orderBy(*order))
+        return df.withColumn(key, (start_col + numbered).cast("long"))
     tagged = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_star.config import GROSS_MARGIN
-from retail_star.operators.joins import fits_broadcast
 
 
 def is_missing(df: DataFrame, name: str) -> Column:
@@ -71,7 +70,7 @@ def star_integrity(star: dict[str, DataFrame]) -> DataFrame:
 
     Orphans are found in one pass over the fact: each dimension contributes
     its distinct keys with a marker, joined left, so repeated dimension keys
-    never multiply fact rows. Small key sets are broadcast after a size check.
+    never multiply fact rows.
     """
     parts = []
     for short, table, key, natural in DIMENSION_KEYS:
@@ -87,8 +86,6 @@ def star_integrity(star: dict[str, DataFrame]) -> DataFrame:
     for short, table, key, natural in DIMENSION_KEYS:
         keys = (star[table].select(F.col(key).alias(f"_{key}")).where(F.col(f"_{key}").isNotNull())
                 .distinct().withColumn(f"_has_{short}", F.lit(True)))
-        if fits_broadcast(keys):
-            keys = F.broadcast(keys)
         fact = fact.join(keys, F.col(key) == F.col(f"_{key}"), "left")
     orphan_counts = [(f"orphan_{short}", F.count_if(F.col(f"_has_{short}").isNull()))
                      for short, _, _, _ in DIMENSION_KEYS]

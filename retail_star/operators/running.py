@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_star.config import SMALL_TABLE_ROWS
+from retail_star.operators.joins import at_most_rows
 from retail_star.session import materialize
 
 _POSITION_BITS = 33
@@ -20,7 +22,12 @@ _POSITION_BITS = 33
 
 def running_total(df: DataFrame, value: str, out: str, order: Sequence[Column | str]) -> DataFrame:
     """Add ``out`` = sum of ``value`` over all rows up to and including this
-    one in ascending ``order`` (a total order)."""
+    one in ascending ``order`` (a total order). A table of at most
+    ``SMALL_TABLE_ROWS`` rows uses one window; a larger one partition
+    offsets."""
+    if at_most_rows(df, SMALL_TABLE_ROWS):
+        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(out, F.sum(value).over(w))
     tagged = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), _POSITION_BITS))
     totals = tagged.groupBy("_part").agg(F.sum(value).alias("_part_total"))

@@ -1,8 +1,8 @@
 """Dashboard queries over the published star.
 
 Each query reads the fact and only the dimensions it names. Small
-dimensions are joined before aggregating (broadcast after a size check, so
-the fact is never shuffled for them); where a query groups by a fact key,
+dimensions are joined before aggregating (Spark broadcasts them when their
+size is under its broadcast threshold, so the fact is not shuffled for them); where a query groups by a fact key,
 the fact is aggregated first and the dimension joined to the much smaller
 result.
 """
@@ -63,15 +63,14 @@ def kpi_slice(fact: DataFrame, region: DataFrame, fecha: DataFrame, *,
     """
     if countries:
         region = region.where(F.col("country").isin(list(countries)))
-        fact = fact.join(F.broadcast(region.select("region_key")), "region_key", "left_semi")
+        fact = fact.join(region.select("region_key"), "region_key", "left_semi")
     date_filter = F.lit(True)
     if years:
         date_filter = date_filter & F.col("year").isin(list(years))
     if months:
         date_filter = date_filter & F.col("month").isin(list(months))
     if years or months:
-        fact = fact.join(F.broadcast(fecha.where(date_filter).select("fecha_key")),
-                         "fecha_key", "left_semi")
+        fact = fact.join(fecha.where(date_filter).select("fecha_key"), "fecha_key", "left_semi")
     out = fact.agg(*kpi_aggregates()).fillna(0, subset=["units", "revenue", "cogs", "gross_profit"])
     return with_kpi_ratios(out).select(*KPI_COLUMNS)
 

@@ -1,11 +1,11 @@
 """Session helpers: shared work folders and lineage cuts.
 
 Intermediate results that several later stages read (the deduplicated lines,
-the feature lines, the dimensions) are materialised with a reliable
-``checkpoint`` in the folder the cluster names in ``spark.checkpoint.dir``.
-That cuts lineage, survives lost executors and makes later stages read the
-same rows even where an earlier step (a sampled range partitioning) could
-differ on recomputation.
+the feature lines, numbered keys) are written as parquet tables below the
+folder the cluster names in ``spark.checkpoint.dir``. That cuts lineage,
+survives lost executors and makes later stages read the same rows even
+where an earlier step (a sampled range partitioning) could differ on
+recomputation.
 """
 
 from __future__ import annotations
@@ -46,13 +46,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a DataFrame over it.
+    """Write ``df`` as parquet to a fresh folder under the shared folder and
+    return a DataFrame reading it back.
 
-    The result keeps the partitioning of ``df``, so a following aggregate or
-    join on the same keys needs no new shuffle.
+    Later stages read the written rows instead of recomputing the lineage,
+    columnar and compressed, with column pruning and filter pushdown; a lost
+    executor costs nothing, since the rows sit in shared storage.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
