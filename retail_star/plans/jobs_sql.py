@@ -26,7 +26,7 @@ _EXTENSIONS = PIPELINE_CTES + """,
 new_producto AS (
   SELECT (SELECT coalesce(max(producto_key), 0) FROM dw_dim_producto)
          + row_number() OVER (ORDER BY first_line) AS producto_key, stock_code, description
-  FROM (SELECT stock_code, min(line_no) AS first_line, arg_min(description, line_no) AS description
+  FROM (SELECT stock_code, min(line_no) AS first_line, arg_min_null(description, line_no) AS description
         FROM feat GROUP BY stock_code) n
   WHERE NOT EXISTS (SELECT 1 FROM dw_dim_producto d WHERE d.stock_code IS NOT DISTINCT FROM n.stock_code)),
 x_producto AS (SELECT producto_key, stock_code, description FROM dw_dim_producto
@@ -34,7 +34,7 @@ x_producto AS (SELECT producto_key, stock_code, description FROM dw_dim_producto
 new_cliente AS (
   SELECT (SELECT coalesce(max(cliente_key), 0) FROM dw_dim_cliente)
          + row_number() OVER (ORDER BY first_line) AS cliente_key, customer_id, country
-  FROM (SELECT customer_id, min(line_no) AS first_line, arg_min(country, line_no) AS country
+  FROM (SELECT customer_id, min(line_no) AS first_line, arg_min_null(country, line_no) AS country
         FROM feat GROUP BY customer_id) n
   WHERE NOT EXISTS (SELECT 1 FROM dw_dim_cliente d WHERE d.customer_id = n.customer_id)),
 x_cliente AS (SELECT cliente_key, customer_id, country FROM dw_dim_cliente

@@ -150,15 +150,15 @@ DESCRIPTIONS_PER_STOCK_CODE_SQL = "WITH " + PIPELINE_CTES + """,
 t AS (SELECT stock_code, description, count(*) AS n, min(line_no) AS first
       FROM normal GROUP BY stock_code, description)
 SELECT stock_code, count(*) AS descriptions, sum(n)::BIGINT AS lines,
-  arg_min(description, first) AS first_description,
+  arg_min_null(description, first) AS first_description,
   (list(description ORDER BY n DESC, first ASC))[1] AS top_description
 FROM t GROUP BY stock_code HAVING count(*) >= 2"""
 
 CUSTOMERS_WITH_SEVERAL_COUNTRIES_SQL = "WITH " + PIPELINE_CTES + """,
 t AS (SELECT customer_id, country, count(*) AS n, min(line_no) AS first
       FROM normal GROUP BY customer_id, country)
-SELECT customer_id, count(*) AS countries, arg_min(country, first) AS first_country,
-  sum(n)::BIGINT AS lines, (sum(n) - arg_min(n, first))::BIGINT AS other_lines
+SELECT customer_id, count(*) AS countries, arg_min_null(country, first) AS first_country,
+  sum(n)::BIGINT AS lines, (sum(n) - arg_min_null(n, first))::BIGINT AS other_lines
 FROM t GROUP BY customer_id HAVING count(*) >= 2"""
 
 NORMALIZATION_VARIANTS_SQL = "WITH " + PIPELINE_CTES + f""",

@@ -90,11 +90,11 @@ feat AS (
   FROM money),
 d_producto AS (
   SELECT row_number() OVER (ORDER BY first_line)::BIGINT AS producto_key, stock_code, description
-  FROM (SELECT stock_code, min(line_no) AS first_line, arg_min(description, line_no) AS description
+  FROM (SELECT stock_code, min(line_no) AS first_line, arg_min_null(description, line_no) AS description
         FROM feat GROUP BY stock_code)),
 d_cliente AS (
   SELECT row_number() OVER (ORDER BY first_line)::BIGINT AS cliente_key, customer_id, country
-  FROM (SELECT customer_id, min(line_no) AS first_line, arg_min(country, line_no) AS country
+  FROM (SELECT customer_id, min(line_no) AS first_line, arg_min_null(country, line_no) AS country
         FROM feat GROUP BY customer_id)),
 d_fecha AS (
   SELECT row_number() OVER (ORDER BY date)::BIGINT AS fecha_key, date,
