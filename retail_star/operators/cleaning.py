@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_star.config import (
@@ -93,10 +93,23 @@ def drop_exact_duplicates(df: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS
     return out
 
 
-def first_copy_line(columns: Sequence[str] = SOURCE_COLUMNS,
-                    order_col: str = "line_no") -> Column:
-    """Smallest ``order_col`` among the lines equal to this one in ``columns``."""
-    return F.min(order_col).over(Window.partitionBy(*columns))
+def with_first_copy(df: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS,
+                    order_col: str = "line_no", out: str = "_first_copy") -> DataFrame:
+    """Add ``out``: the smallest ``order_col`` among the lines equal to this
+    one in ``columns`` (nulls equal).
+
+    Aggregate-then-join rather than a window: the aggregate combines copies
+    map-side, and a group holding a huge number of copies is split by
+    adaptive skew handling in the join instead of landing in one task.
+    """
+    firsts = df.groupBy(*columns).agg(F.min(order_col).alias(out))
+    renamed = firsts.select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(columns)], out)
+    cond = None
+    for i, c in enumerate(columns):
+        term = df[c].eqNullSafe(renamed[f"_k_{i}"])
+        cond = term if cond is None else cond & term
+    joined = df.join(renamed, cond, "left")
+    return joined.drop(*[f"_k_{i}" for i in range(len(columns))])
 
 
 def is_return(invoice: Column | str = "invoice_id", prefix: str = RETURN_PREFIX) -> Column:

@@ -26,19 +26,19 @@ _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 
 def assign_keys(df: DataFrame, key: str, order: Sequence[Column | str],
-                start: Column | int = 0) -> DataFrame:
+                start: Column | int = 0, small_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Add ``key`` numbering the rows ``start + 1``, ``start + 2``, ... in
     ascending ``order`` (which must be a total order over the rows).
 
     ``start`` may be a scalar Column (e.g. a scalar subquery holding the
     largest existing key) to continue an existing numbering.
 
-    A table of at most ``SMALL_TABLE_ROWS`` rows (checked by counting) is
-    numbered by one ``row_number`` window; a larger one by range partitions
-    and offsets.
+    A table of at most ``small_rows`` rows (checked by counting) is numbered
+    by one ``row_number`` window; a larger one by range partitions and
+    offsets.
     """
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    if at_most_rows(df, SMALL_TABLE_ROWS):
+    if at_most_rows(df, small_rows):
         numbered = F.row_number().over(Window.orderBy(*order))
         return df.withColumn(key, (start_col + numbered).cast("long"))
     tagged = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))

@@ -20,12 +20,12 @@ from retail_star.session import materialize
 _POSITION_BITS = 33
 
 
-def running_total(df: DataFrame, value: str, out: str, order: Sequence[Column | str]) -> DataFrame:
+def running_total(df: DataFrame, value: str, out: str, order: Sequence[Column | str],
+                  small_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Add ``out`` = sum of ``value`` over all rows up to and including this
     one in ascending ``order`` (a total order). A table of at most
-    ``SMALL_TABLE_ROWS`` rows uses one window; a larger one partition
-    offsets."""
-    if at_most_rows(df, SMALL_TABLE_ROWS):
+    ``small_rows`` rows uses one window; a larger one partition offsets."""
+    if at_most_rows(df, small_rows):
         w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return df.withColumn(out, F.sum(value).over(w))
     tagged = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
