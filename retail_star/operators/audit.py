@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_star.config import FENCE_FACTOR, RETURN_PREFIX, SOURCE_COLUMNS
+from retail_star.config import FENCE_FACTOR, INVOICE_DATE_FORMAT, RETURN_PREFIX, SOURCE_COLUMNS
 from retail_star.functions.dates import try_parse_invoice_time
 from retail_star.functions.text import has_padding
-from retail_star.operators.cleaning import has_positive_values, is_return, with_first_copy
+from retail_star.operators.cleaning import (
+    CLEAN_COLUMNS, has_positive_values, is_return, parse_invoice_date, with_first_copy)
 from retail_star.operators.fences import FenceMethod, quartile_fence
 from retail_star.operators.normalize import is_internal_code, normal_stock_code
 from retail_star.session import materialize
@@ -53,6 +54,14 @@ def label_rejections(canonical: DataFrame, *, prefix: str = RETURN_PREFIX,
     return staged.withColumn("reason", reason).drop("_early")
 
 
+def clean_from_labelled(labelled: DataFrame, date_format: str = INVOICE_DATE_FORMAT) -> DataFrame:
+    """The cleaning stage's output taken from labelled lines: the lines that
+    pass every cleaning rule (kept or later removed as internal codes), with
+    the invoice date parsed. Equal to ``clean_lines`` on the same input."""
+    passed = labelled.where(F.col("reason").isin("kept", "internal_code"))
+    return parse_invoice_date(passed, date_format).select(*CLEAN_COLUMNS)
+
+
 def reason_counts(labelled: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per group (or overall), the number of lines of each reason as one
     column per reason, plus ``lines``; one aggregate pass."""

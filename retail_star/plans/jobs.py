@@ -51,18 +51,21 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, root: str,
                     database: str = DEFAULT_DATABASE) -> EtlRun:
     """Raw lines to a published, exported star with audit and quality report.
 
-    The feature lines are materialised first, so a missing or bad invoice
-    date on a surviving line fails the job before anything is published.
-    The five tables are then written to a new run folder and published
-    together; CSV copies, the cleaning audit and the quality report follow.
+    Raw lines are labelled once with the first rule that removes them; the
+    clean lines and the cleaning audit both come from those labels. The
+    feature lines are materialised next, so a missing or bad invoice date on
+    a surviving line fails the job before anything is published. The five
+    tables are then written to a new run folder and published together; CSV
+    copies, the audit and the quality report follow.
     """
-    lines = materialize(line_features(normalize_lines(clean_lines(raw))))
+    labelled = audit.label_rejections(canonical_lines(raw))
+    lines = materialize(line_features(normalize_lines(audit.clean_from_labelled(labelled))))
     star = star_from_features(lines)
     paths = publish_tables(spark, star, f"{root}/warehouse", database)
     tables = published(spark, database)
     run_id = uuid.uuid4().hex
     csv_paths = csv_export.export_tables(tables, f"{root}/csv/run={run_id}")
-    audit_df = audit.cleaning_audit(audit.label_rejections(canonical_lines(raw)))
+    audit_df = audit.cleaning_audit(labelled)
     quality_df = quality.quality_report(tables["fact_ventas"])
     reports = f"{root}/reports/run={run_id}"
     audit_df.write.mode("errorifexists").parquet(f"{reports}/cleaning_audit")
@@ -176,7 +179,6 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, current: dict[str, Da
         "dim_fecha": dimensions.extend_dim_fecha(current["dim_fecha"], lines),
         "dim_region": dimensions.upsert_dim_region(current["dim_region"], lines),
     }
-    dims = {n: materialize(d) for n, d in dims.items()}
     batch_fact = materialize(fact_ventas(lines, dims))
     marker = f"{root}/_merged/batch={batch_fingerprint(raw_batch)}"
     try:
