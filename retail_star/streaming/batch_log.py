@@ -14,7 +14,6 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_SCHEMA = T.StructType([
@@ -32,27 +31,15 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _log(self) -> DataFrame | None:
+    def snapshot(self) -> "LogSnapshot":
+        """The log as it stands: one small row per output of each committed
+        batch, read once per micro-batch."""
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
+            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
         except AnalysisException:
-            return None
-
-    def _entries(self, name: str, before: int | None = None) -> list[tuple[int, str]]:
-        """(batch_id, path) of the first logged attempt of each batch; the
-        log holds one row per output and batch, so it stays small."""
-        log = self._log()
-        if log is None:
-            return []
-        log = log.where(F.col("name") == name)
-        if before is not None:
-            log = log.where(F.col("batch_id") < before)
-        first = log.groupBy("batch_id").agg(F.min_by("path", "attempt").alias("path"))
-        return [(r["batch_id"], r["path"]) for r in first.orderBy("batch_id").collect()]
-
-    def committed(self, batch_id: int) -> bool:
-        log = self._log()
-        return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
+            rows = []
+        return LogSnapshot(self.spark, [(r["batch_id"], r["name"], r["path"], r["attempt"])
+                                        for r in rows])
 
     def write(self, batch_id: int, outputs: Mapping[str, DataFrame]) -> None:
         """Write every output of a batch, then log them together."""
@@ -65,16 +52,37 @@ class BatchLog:
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append") \
             .parquet(f"{self.root}/_log")
 
+
+class LogSnapshot:
+    """Committed outputs as of one read of the log."""
+
+    def __init__(self, spark: SparkSession, rows: list[tuple[int, str, str, str]]):
+        self.spark = spark
+        self.rows = rows
+
+    def committed(self, batch_id: int) -> bool:
+        return any(b == batch_id for b, _, _, _ in self.rows)
+
+    def _paths(self, name: str, before: int | None) -> list[str]:
+        """Path of the first logged attempt of each batch, in batch order."""
+        first: dict[int, tuple[str, str]] = {}
+        for b, n, path, attempt in self.rows:
+            if n != name or (before is not None and b >= before):
+                continue
+            if b not in first or attempt < first[b][0]:
+                first[b] = (attempt, path)
+        return [first[b][1] for b in sorted(first)]
+
     def read_all(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """Union of every committed batch's ``name`` output."""
-        paths = [p for _, p in self._entries(name, before)]
+        paths = self._paths(name, before)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def read_latest(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """The ``name`` output of the last committed batch (a full version)."""
-        entries = self._entries(name, before)
-        if not entries:
+        paths = self._paths(name, before)
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(entries[-1][1])
+        return self.spark.read.schema(schema).parquet(paths[-1])

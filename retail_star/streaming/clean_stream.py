@@ -107,13 +107,16 @@ def merge_customers(previous: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, log: BatchLog, batch: DataFrame, batch_id: int) -> None:
-    if log.committed(batch_id):
+    state = log.snapshot()
+    if state.committed(batch_id):
         return
-    seen = log.read_all("seen_keys", KEY_SCHEMA, before=batch_id)
+    seen = state.read_all("seen_keys", KEY_SCHEMA, before=batch_id)
     fresh = materialize(first_copies(batch).join(seen, "_key", "left_anti"))
-    clean = materialize(row_rules(fresh).select(*CLEAN_SCHEMA.fieldNames()))
-    daily = merge_daily(log.read_latest("daily_state", DAILY_STATE_SCHEMA, before=batch_id), clean)
-    customers_before = log.read_latest("customer_state", CUSTOMER_STATE_SCHEMA, before=batch_id)
+    clean = row_rules(fresh).select(*CLEAN_SCHEMA.fieldNames())
+    daily = merge_daily(state.read_latest("daily_state", DAILY_STATE_SCHEMA, before=batch_id),
+                        clean)
+    customers_before = state.read_latest("customer_state", CUSTOMER_STATE_SCHEMA,
+                                         before=batch_id)
     customers = merge_customers(customers_before, clean)
     new_customers = customers.join(customers_before.select("customer_id"), "customer_id",
                                    "left_anti")
@@ -138,12 +141,13 @@ def start_clean_stream(spark: SparkSession, raw_stream: DataFrame, out_root: str
 
 def clean_lines_of(spark: SparkSession, out_root: str) -> DataFrame:
     """All clean lines the stream has committed, in the cleaning stage's columns."""
-    return BatchLog(spark, out_root).read_all("clean", CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+    return BatchLog(spark, out_root).snapshot().read_all("clean", CLEAN_SCHEMA) \
+        .select(*CLEAN_COLUMNS)
 
 
 def daily_revenue_of(spark: SparkSession, out_root: str) -> DataFrame:
     """Current daily revenue per (date, country) from the latest state."""
-    state = BatchLog(spark, out_root).read_latest("daily_state", DAILY_STATE_SCHEMA)
+    state = BatchLog(spark, out_root).snapshot().read_latest("daily_state", DAILY_STATE_SCHEMA)
     return state.groupBy("date", "country").agg(
         F.sum("lines").alias("lines"), F.count("invoice_id").alias("invoices"),
         F.sum("revenue").alias("revenue"))
@@ -151,4 +155,5 @@ def daily_revenue_of(spark: SparkSession, out_root: str) -> DataFrame:
 
 def customers_of(spark: SparkSession, out_root: str) -> DataFrame:
     """Current first-seen customers from the latest state."""
-    return BatchLog(spark, out_root).read_latest("customer_state", CUSTOMER_STATE_SCHEMA)
+    return BatchLog(spark, out_root).snapshot().read_latest("customer_state",
+                                                            CUSTOMER_STATE_SCHEMA)
