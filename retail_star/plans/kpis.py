@@ -334,3 +334,56 @@ def product_price_range(spark: SparkSession, folder: str) -> DataFrame:
                          ["stock_code"])
     return out.select("producto_key", "stock_code", "min_price", "max_price", "prices", "lines",
                       ratio("_revenue", "_units").alias("weighted_price"))
+
+
+# Attributes a KPI query can group by, and the dimension that carries each.
+_ATTRIBUTES = {
+    "country": ("dim_region", "region_key", "country"),
+    "year": ("dim_fecha", "fecha_key", "year"),
+    "quarter": ("dim_fecha", "fecha_key", "quarter"),
+    "month": ("dim_fecha", "fecha_key", "month"),
+    "month_name": ("dim_fecha", "fecha_key", "month_name"),
+    "week": ("dim_fecha", "fecha_key", "week"),
+    "day_of_week": ("dim_fecha", "fecha_key", "day_of_week"),
+    "date": ("dim_fecha", "fecha_key", "date"),
+    "stock_code": ("dim_producto", "producto_key", "stock_code"),
+    "description": ("dim_producto", "producto_key", "description"),
+    "customer_id": ("dim_cliente", "cliente_key", "customer_id"),
+    "customer_country": ("dim_cliente", "cliente_key", "country"),
+}
+
+
+def kpis(star: dict[str, DataFrame], by: Sequence[str] = (), *,
+         countries: Sequence[str] | None = None, years: Sequence[int] | None = None,
+         months: Sequence[int] | None = None) -> DataFrame:
+    """The KPI set grouped by any dimension attributes under the dashboard
+    slicers (country of the line, calendar year and month; empty means no
+    filter). Only the dimensions that ``by`` and the slicers name are
+    joined; slicers filter the dimensions before the fact is touched."""
+    unknown = [b for b in by if b not in _ATTRIBUTES]
+    if unknown:
+        raise ValueError(f"unknown KPI attributes {unknown}; choose from {sorted(_ATTRIBUTES)}")
+    fact = star["fact_ventas"]
+    if countries:
+        region = star["dim_region"].where(F.col("country").isin(list(countries)))
+        fact = fact.join(region.select("region_key"), "region_key", "left_semi")
+    if years or months:
+        cond = F.lit(True)
+        if years:
+            cond = cond & F.col("year").isin(list(years))
+        if months:
+            cond = cond & F.col("month").isin(list(months))
+        fact = fact.join(star["dim_fecha"].where(cond).select("fecha_key"), "fecha_key",
+                         "left_semi")
+    needed: dict[str, list[tuple[str, str]]] = {}
+    for b in by:
+        table, key, column = _ATTRIBUTES[b]
+        needed.setdefault(table, []).append((column, b))
+    for table, cols in needed.items():
+        key = _ATTRIBUTES[cols[0][1]][1]
+        dim = star[table].select(key, *[F.col(c).alias(alias) for c, alias in cols])
+        fact = join_dimension(fact, dim, key, [alias for _, alias in cols])
+    out = fact.groupBy(*by).agg(*kpi_aggregates())
+    if not by:
+        out = out.fillna(0, subset=["units", "revenue", "cogs", "gross_profit"])
+    return with_kpi_ratios(out).select(*by, *KPI_COLUMNS)
