@@ -44,11 +44,14 @@ class EtlRun:
 
 
 def published(spark: SparkSession, database: str) -> dict[str, DataFrame]:
-    return {n: spark.table(f"{quote_ident(database)}.{quote_ident(n)}") for n in STAR_TABLES}
+    """The published star tables, columns in their declared order."""
+    return {n: spark.table(f"{quote_ident(database)}.{quote_ident(n)}")
+            .select(*STAR_SCHEMAS[n].fieldNames()) for n in STAR_TABLES}
 
 
 def build_warehouse(spark: SparkSession, raw: DataFrame, root: str,
-                    database: str = DEFAULT_DATABASE) -> EtlRun:
+                    database: str = DEFAULT_DATABASE,
+                    partition_fact_by: str | None = None) -> EtlRun:
     """Raw lines to a published, exported star with audit and quality report.
 
     Raw lines are labelled once with the first rule that removes them; the
@@ -57,11 +60,15 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, root: str,
     a surviving line fails the job before anything is published. The five
     tables are then written to a new run folder and published together; CSV
     copies, the audit and the quality report follow.
+
+    ``partition_fact_by`` (e.g. ``"fecha_key"``) writes the fact in one
+    folder per key value, so date slicers prune whole folders at scale.
     """
     labelled = audit.label_rejections(canonical_lines(raw))
     lines = materialize(line_features(normalize_lines(audit.clean_from_labelled(labelled))))
     star = star_from_features(lines)
-    paths = publish_tables(spark, star, f"{root}/warehouse", database)
+    layout = {"fact_ventas": [partition_fact_by]} if partition_fact_by else None
+    paths = publish_tables(spark, star, f"{root}/warehouse", database, partition_by=layout)
     tables = published(spark, database)
     run_id = uuid.uuid4().hex
     csv_paths = csv_export.export_tables(tables, f"{root}/csv/run={run_id}")
