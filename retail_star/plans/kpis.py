@@ -39,10 +39,16 @@ def fact_with_region_and_month(spark: SparkSession, folder: str) -> DataFrame:
     return join_dimension(fact, _dim(spark, folder, "dim_fecha"), "fecha_key", ["year", "month"])
 
 
-def share_of_total(df: DataFrame, col: str) -> Column:
-    """``col`` over its total across all rows of ``df`` (a scalar subquery
-    over the already aggregated rows)."""
-    return ratio(F.col(col), df.agg(F.sum(col)).scalar())
+def share_of_total(fact: DataFrame, col: str) -> Column:
+    """``col`` over its total across all rows of ``fact``: a scalar subquery
+    that is a global aggregate with map-side partial sums (no shuffle)."""
+    return ratio(F.col(col), fact.agg(F.sum(col)).scalar())
+
+
+def share_of_few(col: str) -> Column:
+    """``col`` over its total across the rows of a small aggregated frame
+    (one row per year or region): a window over all of them."""
+    return ratio(F.col(col), F.sum(col).over(Window.partitionBy()))
 
 
 def kpi_country_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +98,7 @@ def kpi_profitability_by_year(spark: SparkSession, folder: str) -> DataFrame:
                                         F.sum("gross_profit").alias("gross_profit"))
     return per_year.select("year", "revenue", "cogs", "gross_profit",
                            ratio("gross_profit", "revenue").alias("margin"),
-                           share_of_total(per_year, "gross_profit").alias("profit_share"))
+                           share_of_few("gross_profit").alias("profit_share"))
 
 
 def kpi_avg_ticket_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +167,7 @@ def kpi_by_region(spark: SparkSession, folder: str) -> DataFrame:
     out = join_dimension(with_kpi_ratios(per_region), _dim(spark, folder, "dim_region"),
                          "region_key", ["country"])
     return out.select("region_key", "country", *KPI_COLUMNS, "customers",
-                      share_of_total(per_region, "revenue").alias("revenue_share"))
+                      share_of_few("revenue").alias("revenue_share"))
 
 
 def kpi_by_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,15 +215,15 @@ def top_customers_by_revenue(spark: SparkSession, folder: str, top: int = 20) ->
     """The ``top`` customers by revenue with their share of all revenue.
     A distributed top-k (each partition keeps its best rows), never a sort
     of all customers into one task."""
-    per_customer = _fact(spark, folder).groupBy("cliente_key").agg(
-        invoices(), F.sum("revenue").alias("revenue"))
+    fact = _fact(spark, folder)
+    per_customer = fact.groupBy("cliente_key").agg(invoices(), F.sum("revenue").alias("revenue"))
     best = per_customer.orderBy(F.col("revenue").desc(), F.col("cliente_key").asc()).limit(top)
     ranked = best.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("revenue").desc(), F.col("cliente_key").asc())).cast("int"))
     out = join_dimension(ranked, _dim(spark, folder, "dim_cliente"), "cliente_key",
                          ["customer_id", "country"])
     return out.select("rank", "cliente_key", "customer_id", "country", "invoices", "revenue",
-                      share_of_total(per_customer, "revenue").alias("revenue_share"))
+                      share_of_total(fact, "revenue").alias("revenue_share"))
 
 
 def _previous_period(values: DataFrame, series: str, index: Column, value: str,
@@ -279,9 +285,9 @@ def customer_country_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """ABC classes: A while the products before reach under 80% of revenue,
     B under 95%, C after. The running share is a distributed prefix sum."""
-    per_product = _fact(spark, folder).groupBy("producto_key").agg(
-        F.sum("revenue").alias("revenue"))
-    total = per_product.agg(F.sum("revenue")).scalar()
+    fact = _fact(spark, folder)
+    per_product = fact.groupBy("producto_key").agg(F.sum("revenue").alias("revenue"))
+    total = fact.agg(F.sum("revenue")).scalar()
     cum = running_total(per_product, "revenue", "_cum",
                         [F.col("revenue").desc(), F.col("producto_key").asc()])
     cum_share = F.col("_cum") / total
