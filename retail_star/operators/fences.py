@@ -40,12 +40,12 @@ def exact_quantiles(df: DataFrame, col: str, probs: tuple[float, ...],
     values = F.col(col).cast("double")
     counts = df.where(values.isNotNull()).groupBy(values.alias("_v")) \
         .agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0]
+    total, distinct = counts.agg(F.sum("_n"), F.count(F.lit(1))).first()
     if not total:
         return [None for _ in probs]
     ranks = sorted({r for p in probs for r in (math.floor(p * (total - 1)),
                                                  math.ceil(p * (total - 1)))})
-    cum = running_total(counts, "_n", "_cum", [F.col("_v")], small_rows)
+    cum = running_total(counts, "_n", "_cum", [F.col("_v")], small_rows, rows=distinct)
     hit = None
     for r in ranks:
         term = (F.col("_cum") - F.col("_n") <= r) & (F.lit(r) < F.col("_cum"))

@@ -21,11 +21,12 @@ _POSITION_BITS = 33
 
 
 def running_total(df: DataFrame, value: str, out: str, order: Sequence[Column | str],
-                  small_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+                  small_rows: int = SMALL_TABLE_ROWS, rows: int | None = None) -> DataFrame:
     """Add ``out`` = sum of ``value`` over all rows up to and including this
     one in ascending ``order`` (a total order). A table of at most
-    ``small_rows`` rows uses one window; a larger one partition offsets."""
-    if at_most_rows(df, small_rows):
+    ``small_rows`` rows uses one window; a larger one partition offsets.
+    ``rows``, when the caller already knows the row count, saves the count."""
+    if (rows <= small_rows) if rows is not None else at_most_rows(df, small_rows):
         w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return df.withColumn(out, F.sum(value).over(w))
     tagged = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
