@@ -30,15 +30,22 @@ def first_by_key(lines: DataFrame, natural: str, attribute: str | None = None,
     return lines.groupBy(natural).agg(*aggs)
 
 
-def dim_producto(lines: DataFrame) -> DataFrame:
+def value_counts_bound(lines: DataFrame, columns: list[str]) -> dict[str, int]:
+    """Upper bounds on the number of distinct values (null counted) of each
+    column, from one aggregate pass."""
+    row = lines.agg(*[F.count_distinct(c).alias(c) for c in columns]).first()
+    return {c: row[c] + 1 for c in columns}
+
+
+def dim_producto(lines: DataFrame, rows: int | None = None) -> DataFrame:
     firsts = first_by_key(lines, "stock_code", "description")
-    return assign_keys(firsts, "producto_key", ["_first"]).select(
+    return assign_keys(firsts, "producto_key", ["_first"], rows=rows).select(
         "producto_key", "stock_code", "description")
 
 
-def dim_cliente(lines: DataFrame) -> DataFrame:
+def dim_cliente(lines: DataFrame, rows: int | None = None) -> DataFrame:
     firsts = first_by_key(lines, "customer_id", "country")
-    return assign_keys(firsts, "cliente_key", ["_first"]).select(
+    return assign_keys(firsts, "cliente_key", ["_first"], rows=rows).select(
         "cliente_key", "customer_id", "country")
 
 
@@ -47,14 +54,16 @@ def with_calendar(dates: DataFrame) -> DataFrame:
     return dates.withColumns(calendar_columns(F.col("date")))
 
 
-def dim_fecha(lines: DataFrame) -> DataFrame:
+def dim_fecha(lines: DataFrame, rows: int | None = None) -> DataFrame:
     dates = lines.select("date").distinct()
-    return with_calendar(assign_keys(dates, "fecha_key", ["date"])).select(*DIM_FECHA_COLUMNS)
+    return with_calendar(assign_keys(dates, "fecha_key", ["date"], rows=rows)) \
+        .select(*DIM_FECHA_COLUMNS)
 
 
-def dim_region(lines: DataFrame) -> DataFrame:
+def dim_region(lines: DataFrame, rows: int | None = None) -> DataFrame:
     firsts = first_by_key(lines, "country")
-    return assign_keys(firsts, "region_key", ["_first"]).select("region_key", "country")
+    return assign_keys(firsts, "region_key", ["_first"], rows=rows).select(
+        "region_key", "country")
 
 
 def _new_values(firsts: DataFrame, existing: DataFrame, natural: str) -> DataFrame:

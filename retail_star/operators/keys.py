@@ -26,7 +26,8 @@ _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 
 def assign_keys(df: DataFrame, key: str, order: Sequence[Column | str],
-                start: Column | int = 0, small_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+                start: Column | int = 0, small_rows: int = SMALL_TABLE_ROWS,
+                rows: int | None = None) -> DataFrame:
     """Add ``key`` numbering the rows ``start + 1``, ``start + 2``, ... in
     ascending ``order`` (which must be a total order over the rows).
 
@@ -35,10 +36,11 @@ def assign_keys(df: DataFrame, key: str, order: Sequence[Column | str],
 
     A table of at most ``small_rows`` rows (checked by counting) is numbered
     by one ``row_number`` window; a larger one by range partitions and
-    offsets.
+    offsets. ``rows``, an upper bound on the row count the caller already
+    has, saves the count.
     """
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    if at_most_rows(df, small_rows):
+    if (rows <= small_rows) if rows is not None else at_most_rows(df, small_rows):
         numbered = F.row_number().over(Window.orderBy(*order))
         return df.withColumn(key, (start_col + numbered).cast("long"))
     tagged = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
