@@ -28,8 +28,9 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_quarantine(labelled: DataFrame, path: str) -> None:
-    """Write every rejected raw line, with its reason, as a parquet table."""
-    labelled.where(F.col("reason") != "kept").write.mode("overwrite").parquet(path)
+    """Write every rejected raw line, with its reason, as a parquet table at
+    a new ``path`` (an existing folder is never replaced)."""
+    labelled.where(F.col("reason") != "kept").write.mode("errorifexists").parquet(path)
 
 
 def line_rejection_reasons(spark: SparkSession, folder: str,
@@ -95,7 +96,7 @@ def raw_line_defects(spark: SparkSession, folder: str,
                      validation_path: str | None = None) -> DataFrame:
     """One row per raw line and defect; also written as a validation table."""
     defects = materialize(audit.line_defects(canonical_lines(read_invoice_lines(spark, folder))))
-    defects.write.mode("overwrite").parquet(validation_path or new_work_dir(spark, "defects"))
+    defects.write.mode("errorifexists").parquet(validation_path or new_work_dir(spark, "defects"))
     return defects
 
 
