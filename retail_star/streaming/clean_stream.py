@@ -10,9 +10,11 @@ Each micro-batch (``foreachBatch``):
 3. applies the row-level cleaning and normalising rules (no quantile
    fences, which need the whole table) and parses the invoice date, failing
    the query on a bad date of a surviving line;
-4. merges the survivors into the daily revenue and customer states.
+4. writes the survivors' contributions to daily revenue and to the
+   customer state, and the customers seen for the first time.
 
-Outputs go through :class:`BatchLog`, so a replayed batch changes nothing.
+Outputs go through :class:`BatchLog`, so a replayed batch changes nothing;
+current results aggregate the committed contributions.
 Lines arrive in landing order, so an earlier copy of a line is always seen
 no later than its re-deliveries.
 """
@@ -77,28 +79,30 @@ def row_rules(lines: DataFrame) -> DataFrame:
     return parse_invoice_date(out)
 
 
-def merge_daily(previous: DataFrame, clean: DataFrame) -> DataFrame:
-    """Daily state per (date, country, invoice): lines and revenue."""
-    partial = clean.groupBy(F.col("invoice_date").cast("date").alias("date"), "country",
-                            "invoice_id").agg(
+def daily_partials(clean: DataFrame) -> DataFrame:
+    """A batch's contribution to daily revenue, per (date, country, invoice)."""
+    return clean.groupBy(F.col("invoice_date").cast("date").alias("date"), "country",
+                         "invoice_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue"))
-    return previous.unionByName(partial).groupBy("date", "country", "invoice_id").agg(
-        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
 
 
-def merge_customers(previous: DataFrame, clean: DataFrame) -> DataFrame:
-    """Customer state: first line (number, arrival, invoice date, country)
-    and number of surviving lines."""
+def customer_partials(clean: DataFrame) -> DataFrame:
+    """A batch's contribution to the customer state: first line (number,
+    arrival, invoice date, country) and number of surviving lines."""
     first = F.struct(F.col("line_no").alias("first_line_no"),
                      F.col("received_at").alias("first_received_at"),
                      F.col("invoice_date").alias("first_invoice_date"), "country")
-    partial = clean.groupBy("customer_id").agg(
+    return clean.groupBy("customer_id").agg(
         F.min_by(first, "line_no").alias("f"), F.count(F.lit(1)).alias("lines")).select(
         "customer_id", "f.first_line_no", "f.first_received_at", "f.first_invoice_date",
         "f.country", "lines")
-    both = previous.unionByName(partial)
-    merged = both.groupBy("customer_id").agg(
+
+
+def merge_customers(partials: DataFrame) -> DataFrame:
+    """Customer state from any number of partials: the earliest first line
+    and the total of lines per customer."""
+    merged = partials.groupBy("customer_id").agg(
         F.min_by(F.struct("first_line_no", "first_received_at", "first_invoice_date", "country"),
                  "first_line_no").alias("f"),
         F.sum("lines").alias("lines"))
@@ -107,25 +111,24 @@ def merge_customers(previous: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, log: BatchLog, batch: DataFrame, batch_id: int) -> None:
+    """One micro-batch. Each output is the batch's own contribution (its
+    size follows the batch, not the stream so far); current results are
+    aggregates over all committed contributions."""
     state = log.snapshot()
     if state.committed(batch_id):
         return
     seen = state.read_all("seen_keys", KEY_SCHEMA, before=batch_id)
     fresh = materialize(first_copies(batch).join(seen, "_key", "left_anti"))
     clean = row_rules(fresh).select(*CLEAN_SCHEMA.fieldNames())
-    daily = merge_daily(state.read_latest("daily_state", DAILY_STATE_SCHEMA, before=batch_id),
-                        clean)
-    customers_before = state.read_latest("customer_state", CUSTOMER_STATE_SCHEMA,
-                                         before=batch_id)
-    customers = merge_customers(customers_before, clean)
-    new_customers = customers.join(customers_before.select("customer_id"), "customer_id",
-                                   "left_anti")
+    customers = customer_partials(clean)
+    known = state.read_all("customer_partials", CUSTOMER_STATE_SCHEMA, before=batch_id) \
+        .select("customer_id")
     log.write(batch_id, {
         "seen_keys": fresh.select("_key"),
         "clean": clean,
-        "daily_state": daily,
-        "customer_state": customers,
-        "new_customers": new_customers,
+        "daily_partials": daily_partials(clean),
+        "customer_partials": customers,
+        "new_customers": customers.join(known, "customer_id", "left_anti"),
     })
 
 
@@ -146,14 +149,23 @@ def clean_lines_of(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def daily_revenue_of(spark: SparkSession, out_root: str) -> DataFrame:
-    """Current daily revenue per (date, country) from the latest state."""
-    state = BatchLog(spark, out_root).snapshot().read_latest("daily_state", DAILY_STATE_SCHEMA)
-    return state.groupBy("date", "country").agg(
+    """Current daily revenue per (date, country) over all committed batches;
+    an invoice whose lines arrived in several batches counts once."""
+    partials = BatchLog(spark, out_root).snapshot().read_all("daily_partials", DAILY_STATE_SCHEMA)
+    per_invoice = partials.groupBy("date", "country", "invoice_id").agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
+    return per_invoice.groupBy("date", "country").agg(
         F.sum("lines").alias("lines"), F.count("invoice_id").alias("invoices"),
         F.sum("revenue").alias("revenue"))
 
 
 def customers_of(spark: SparkSession, out_root: str) -> DataFrame:
-    """Current first-seen customers from the latest state."""
-    return BatchLog(spark, out_root).snapshot().read_latest("customer_state",
-                                                            CUSTOMER_STATE_SCHEMA)
+    """Current first-seen customers over all committed batches."""
+    return merge_customers(BatchLog(spark, out_root).snapshot()
+                           .read_all("customer_partials", CUSTOMER_STATE_SCHEMA))
+
+
+def new_customers_of(spark: SparkSession, out_root: str) -> DataFrame:
+    """Customers in the order they were detected: each batch's customers
+    that no earlier batch had."""
+    return BatchLog(spark, out_root).snapshot().read_all("new_customers", CUSTOMER_STATE_SCHEMA)
