@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the customer analyses."""
+"""Expected-result SQL (DuckDB dialect) for the customer analyses."""
 
 from __future__ import annotations
 

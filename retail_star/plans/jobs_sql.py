@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the batch jobs whose result can be
+"""Expected-result SQL (DuckDB dialect) for the batch jobs whose result can be
 stated in SQL: the built fact, published and exported row counts, copies,
 dimension extensions and the incremental merge's new fact rows."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dashboard queries over the
+"""Expected-result SQL (DuckDB dialect) for the dashboard queries over the
 published star. Tests compare each Spark query with its statement here."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality queries. Tests compare
+"""Expected-result SQL (DuckDB dialect) for the data-quality queries. Tests compare
 each Spark query with its statement here."""
 
 from __future__ import annotations

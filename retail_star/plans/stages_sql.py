@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the stage and star queries
+"""Expected-result SQL (DuckDB dialect) stating what the stage and star queries
 return, over the raw ``invoice_lines`` table. Tests compare each Spark query
 with its statement here; the statements are plain, one-machine SQL and are
 not used by the Spark job itself."""

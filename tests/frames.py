@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with reference rows."""
+"""Multiset comparison of a Spark result with expected rows."""
 
 from __future__ import annotations
 

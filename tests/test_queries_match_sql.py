@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the rows its SQL states."""
+"""Every query with expected-result SQL returns the rows its SQL states."""
 
 from __future__ import annotations
 
