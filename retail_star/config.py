@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-# Text read as a missing value. These are pandas' default ``na_values``
-# tokens, which the original CSV load treated as missing.
+# Text read as a missing value: the default missing-value tokens of pandas'
+# CSV reader, which the exports these lines come from were read with.
 MISSING_TOKENS: tuple[str, ...] = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
     "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
