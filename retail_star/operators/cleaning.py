@@ -26,7 +26,7 @@ from retail_star.config import (
     RETURN_PREFIX,
     SOURCE_COLUMNS,
 )
-from retail_star.functions.dates import parse_invoice_time_or_fail
+from retail_star.functions.dates import try_parse_invoice_time
 from retail_star.functions.text import null_if_missing, null_if_nan
 from retail_star.operators.fences import FenceMethod, apply_fence, quartile_fence
 from retail_star.session import materialize
@@ -138,8 +138,14 @@ def positive_values(df: DataFrame) -> DataFrame:
 
 
 def parse_invoice_date(df: DataFrame, fmt: str = INVOICE_DATE_FORMAT) -> DataFrame:
-    """Parse ``invoice_date`` text; the query fails on a missing or bad date."""
-    return df.withColumn("invoice_date", parse_invoice_time_or_fail("invoice_date", fmt))
+    """Parse ``invoice_date`` text; the query fails on a missing or bad date.
+    The text is parsed once per line; the check reads the parsed column."""
+    parsed = df.withColumn("_parsed", try_parse_invoice_time("invoice_date", fmt))
+    message = F.concat(F.lit("invalid or missing invoice date: "),
+                       F.coalesce(F.col("invoice_date"), F.lit("NULL")))
+    checked = F.when(F.col("_parsed").isNull(), F.raise_error(message).cast("timestamp_ntz")) \
+        .otherwise(F.col("_parsed"))
+    return parsed.withColumn("invoice_date", checked).drop("_parsed")
 
 
 def pre_fence_lines(canonical: DataFrame, prefix: str = RETURN_PREFIX) -> DataFrame:
