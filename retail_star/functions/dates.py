@@ -32,18 +32,6 @@ def try_parse_invoice_time(c: Column | str, fmt: str = INVOICE_DATE_FORMAT) -> C
     return F.when(c.rlike(_TIME_SHAPE), built)
 
 
-def parse_invoice_time_or_fail(c: Column | str, fmt: str = INVOICE_DATE_FORMAT) -> Column:
-    """Parse like :func:`try_parse_invoice_time`, failing the query on a
-    missing or unparsable value."""
-    c = F.col(c) if isinstance(c, str) else c
-    parsed = try_parse_invoice_time(c, fmt)
-    message = F.concat(
-        F.lit("invalid or missing invoice date: "),
-        F.coalesce(c, F.lit("NULL")),
-    )
-    return F.when(parsed.isNull(), F.raise_error(message).cast("timestamp_ntz")).otherwise(parsed)
-
-
 def day_name(c: Column) -> Column:
     """Full English weekday name, e.g. 'Monday'."""
     return F.date_format(c, "EEEE")

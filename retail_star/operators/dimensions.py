@@ -31,10 +31,12 @@ def first_by_key(lines: DataFrame, natural: str, attribute: str | None = None,
 
 
 def value_counts_bound(lines: DataFrame, columns: list[str]) -> dict[str, int]:
-    """Upper bounds on the number of distinct values (null counted) of each
-    column, from one aggregate pass."""
-    row = lines.agg(*[F.count_distinct(c).alias(c) for c in columns]).first()
-    return {c: row[c] + 1 for c in columns}
+    """Estimated upper bounds on the number of distinct values (null counted)
+    of each column, from one pass of mergeable sketches: no row is shuffled,
+    unlike exact distinct counts. The bounds only choose how a dimension is
+    numbered, so a sketch's small error cannot change any key."""
+    row = lines.agg(*[F.approx_count_distinct(c, 0.02).alias(c) for c in columns]).first()
+    return {c: int(row[c] * 1.1) + 2 for c in columns}
 
 
 def dim_producto(lines: DataFrame, rows: int | None = None) -> DataFrame:
