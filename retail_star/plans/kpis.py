@@ -115,11 +115,16 @@ def kpi_avg_ticket_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_time_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Month, quarter, year and grand-total rows in one rollup; distinct
-    invoices are counted per group, never summed from finer rows."""
+    invoices are counted per group, never summed from finer rows. The fact
+    is first reduced to one row per month and invoice, so the rollup's
+    grouping-set expansion works on that, not on every line."""
     fact = join_dimension(_fact(spark, folder), _dim(spark, folder, "dim_fecha"),
                           "fecha_key", ["year", "quarter", "month"])
-    out = fact.rollup("year", "quarter", "month").agg(
-        lines(), invoices(), F.sum("revenue").alias("revenue"),
+    per_invoice = fact.groupBy("year", "quarter", "month", "invoice_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"),
+        F.sum("gross_profit").alias("gross_profit"))
+    out = per_invoice.rollup("year", "quarter", "month").agg(
+        F.sum("lines").alias("lines"), invoices(), F.sum("revenue").alias("revenue"),
         F.sum("gross_profit").alias("gross_profit"), F.grouping_id().alias("_gid"))
     level = F.when(F.col("_gid") == 0, "month").when(F.col("_gid") == 1, "quarter") \
         .when(F.col("_gid") == 3, "year").otherwise("total")
