@@ -155,20 +155,33 @@ def weekday_index(name: Column) -> Column:
 
 
 def kpi_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales by day of week, with the number of trading days of each."""
+    """Sales by day of week, with the number of trading days of each. The
+    two distinct counts run over one row per date and invoice, not per line."""
     fact = join_dimension(_fact(spark, folder), _dim(spark, folder, "dim_fecha"),
                           "fecha_key", ["day_of_week", "date"])
-    return fact.groupBy("day_of_week").agg(
-        lines(), invoices(), F.sum("revenue").alias("revenue"),
+    per_day_invoice = fact.groupBy("day_of_week", "date", "invoice_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"),
+        F.sum("gross_profit").alias("gross_profit"))
+    return per_day_invoice.groupBy("day_of_week").agg(
+        F.sum("lines").alias("lines"), invoices(), F.sum("revenue").alias("revenue"),
         F.sum("gross_profit").alias("gross_profit"), F.count_distinct("date").alias("days"),
     ).select("day_of_week", weekday_index(F.col("day_of_week")).alias("day_index"),
              "lines", "invoices", "revenue", "gross_profit", "days")
 
 
 def kpi_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    """The KPI set per region with distinct customers and revenue share."""
-    per_region = _fact(spark, folder).groupBy("region_key").agg(
-        *kpi_aggregates(), F.count_distinct("cliente_key").alias("customers"))
+    """The KPI set per region with distinct customers and revenue share. The
+    fact is first reduced to one row per region, invoice and customer, so
+    the two distinct counts do not expand every line."""
+    per_pair = _fact(spark, folder).groupBy("region_key", "invoice_id", "cliente_key").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+        F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"),
+        F.sum("gross_profit").alias("gross_profit"))
+    per_region = per_pair.groupBy("region_key").agg(
+        F.sum("lines").alias("lines"), invoices(), F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"),
+        F.sum("gross_profit").alias("gross_profit"),
+        F.count_distinct("cliente_key").alias("customers"))
     out = join_dimension(with_kpi_ratios(per_region), _dim(spark, folder, "dim_region"),
                          "region_key", ["country"])
     return out.select("region_key", "country", *KPI_COLUMNS, "customers",
