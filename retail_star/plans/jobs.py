@@ -109,7 +109,7 @@ def warehouse_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def register_warehouse_folder(spark: SparkSession, folder: str, database: str) -> list[str]:
     """Register a folder's published star tables as external tables of
     ``database`` (no data is copied); return the table names."""
-    ensure_database(spark, database, f"{folder.rstrip('/')}/_catalog_{database}")
+    ensure_database(spark, database, f"{new_work_dir(spark, 'catalog')}/{database}")
     names = []
     for name in STAR_TABLES:
         register_parquet_table(spark, database, name,
@@ -123,11 +123,8 @@ def warehouse_copy(spark: SparkSession, folder: str) -> DataFrame:
     verify each copy row for row."""
     suffix = uuid.uuid4().hex[:12]
     source_db, target_db = f"retail_src_{suffix}", f"retail_copy_{suffix}"
-    root = new_work_dir(spark, "copy")
-    ensure_database(spark, source_db, f"{root}/_source_catalog")
-    for name in STAR_TABLES:
-        register_parquet_table(spark, source_db, name, table_path(folder, WAREHOUSE_PREFIX + name))
-    return copy_database(spark, source_db, target_db, f"{root}/target")
+    register_warehouse_folder(spark, folder, source_db)
+    return copy_database(spark, source_db, target_db, f"{new_work_dir(spark, 'copy')}/target")
 
 
 def warehouse_sql_dump(spark: SparkSession, folder: str) -> DataFrame:

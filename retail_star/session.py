@@ -36,15 +36,6 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the SparkContext checkpoints into the shared folder."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return spark.sparkContext.getCheckpointDir()
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as parquet to a fresh folder under the shared folder and
     return a DataFrame reading it back.

@@ -79,10 +79,3 @@ class LogSnapshot:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
-
-    def read_latest(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """The ``name`` output of the last committed batch (a full version)."""
-        paths = self._paths(name, before)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(paths[-1])

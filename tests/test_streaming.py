@@ -74,6 +74,11 @@ def test_stream_customers_first_seen(spark, stream_out):
         ("7.0", 1, "Eire", 2), ("8.0", 6, "France", 1)]
 
 
+def test_stream_new_customers_detected_once(spark, stream_out):
+    rows = clean_stream.new_customers_of(spark, f"{stream_out}/out").orderBy("customer_id").collect()
+    assert [r["customer_id"] for r in rows] == ["7.0", "8.0"]
+
+
 def test_late_lines_flagged(spark, stream_out):
     rows = spark.read.parquet(f"{stream_out}/late").orderBy("line_no").collect()
     assert [(r["line_no"], r["delay_seconds"]) for r in rows] == [
