@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.llm.chat import format_chats
+from retail_star.llm.near_duplicates import duplicate_classes
+from retail_star.llm.neighbours import nearest_neighbours
 from retail_star.llm.packing import pack_documents
 from retail_star.llm.quality import quality_verdicts
 from retail_star.llm.sharding import shard_documents
 from retail_star.llm.text import read_table
 from retail_star.llm.token_files import read_token_files, shard_starts, write_token_files
+from retail_star.llm.toxicity import fit_toxicity, score_toxicity
 from retail_star.session import new_work_dir
 
 
@@ -46,3 +49,24 @@ def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Rendered texts of all conversations that no other one continues."""
     return format_chats(read_table(spark, folder, "conversations"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a third of them, by a hash of the
+    doc_id, is held out of the fitting."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out).distinct()
+    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, among all vectors."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the class of near-duplicates that it belongs to."""
+    return duplicate_classes(read_table(spark, folder, "documents"))
