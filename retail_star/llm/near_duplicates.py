@@ -191,8 +191,9 @@ def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
             sets = [s if len(s) else np.zeros(1, "<u4") for s in sets]
             yield pd.DataFrame({"id": batch["doc_id"], "shingles": [s.tobytes() for s in sets]})
 
+    # The ids grow with the corpus, so they are never broadcast.
     chosen = docs.select("doc_id", "text").where("text is not null").join(
-        ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+        ids.select(F.col("id").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
     return chosen.mapInPandas(run, "id bigint, shingles binary")
 
 
@@ -265,4 +266,4 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without the near-duplicates of a document of smaller doc_id."""
     dropped = duplicate_classes(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(materialize(dropped), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(materialize(dropped).hint("merge"), "doc_id", "left_anti").select(*docs.columns)

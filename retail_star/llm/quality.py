@@ -170,9 +170,11 @@ def fit_groups(statistics: DataFrame) -> DataFrame:
     """
     xs = [F.col(c) for c in STATISTICS]
     p = len(xs)
-    middles = statistics.groupBy(*GROUP).agg(
+    # Written, the one-row-per-group tables have a known size, and join without
+    # moving the documents wherever they are small.
+    middles = materialize(statistics.groupBy(*GROUP).agg(
         *[F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000)).alias(f"m_{c}")
-          for c, x in zip(STATISTICS, xs)])
+          for c, x in zip(STATISTICS, xs)]))
     off = [F.abs(F.col(c) - F.col(f"m_{c}")[1])
            / F.greatest((F.col(f"m_{c}")[2] - F.col(f"m_{c}")[0]) / 1.349, F.lit(floor))
            for c, floor in STATISTICS.items()]
@@ -182,7 +184,8 @@ def fit_groups(statistics: DataFrame) -> DataFrame:
                     _total([d * d for d in off]), F.greatest(*off))).alias("start", "d")))
     pairs = [(i, j) for i in range(p) for j in range(i + 1)]
     for _ in range(STEPS):
-        cut = measured.groupBy(*by).agg(F.percentile_approx("d", F.lit(CORE_SHARE), F.lit(1000)).alias("cut"))
+        cut = materialize(measured.groupBy(*by).agg(
+            F.percentile_approx("d", F.lit(CORE_SHARE), F.lit(1000)).alias("cut")))
         sums = (measured.join(cut, by).where(F.col("d") <= F.col("cut")).groupBy(*by).agg(
             F.count("*").cast("double").alias("n"),
             *[F.sum(x).alias(f"s{i}") for i, x in enumerate(xs)],
@@ -190,8 +193,9 @@ def fit_groups(statistics: DataFrame) -> DataFrame:
         found = materialize(_estimates(materialize(sums), by))
         starts = statistics.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
         measured = starts.join(found, by).select(*by, *STATISTICS, _distance(xs).alias("d"))
-    best = found.groupBy(*GROUP).agg(F.min_by(F.struct("centre", "factor"), F.struct("log_det", "start"))
-                                     .alias("best")).select(*GROUP, "best.*")
+    best = materialize(found.groupBy(*GROUP).agg(
+        F.min_by(F.struct("centre", "factor"), F.struct("log_det", "start")).alias("best"))
+        .select(*GROUP, "best.*"))
     spread = (statistics.join(best, GROUP).groupBy(*GROUP)
               .agg(F.percentile_approx(_distance(xs), F.lit(0.5), F.lit(1000)).alias("middle")))
     # The fitted core understates the spread of all; its median distance tells by how much.

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.llm.chat import format_chats
+from retail_star.llm.mixing import document_rates
 from retail_star.llm.near_duplicates import duplicate_classes
 from retail_star.llm.neighbours import nearest_neighbours
 from retail_star.llm.packing import pack_documents
+from retail_star.llm.personal_data import BASE_KINDS, personal_data
 from retail_star.llm.quality import quality_verdicts
 from retail_star.llm.sharding import shard_documents
 from retail_star.llm.text import read_table
@@ -70,3 +72,31 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the class of near-duplicates that it belongs to."""
     return duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    found = personal_data(read_table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+    return found.select(
+        "doc_id", *[F.size(F.col("base")[kind]).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+#: Shares of the tokens that a mixture takes from each language.
+MIXTURE = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+
+
+def labelled_languages(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
+    """The documents of ``docs`` that the labels table knows to be of good
+    quality, with their language as the domain."""
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
+    return docs.select("doc_id", "text", F.col("lang").alias("domain")).join(good, "doc_id")
+
+
+def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the mixture takes each document."""
+    docs = read_table(spark, folder, "documents")
+    return document_rates(docs, labelled_languages(spark, folder, docs), MIXTURE)
