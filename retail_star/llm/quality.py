@@ -213,10 +213,12 @@ def chi_square(chance: float, freedom: int) -> float:
 def judge(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Add ``distance`` and ``kept`` to rows with the statistics columns."""
     limit = chi_square(1 - REJECT_CHANCE, len(STATISTICS))
-    near = F.coalesce(F.col("distance") <= limit, F.lit(True))
+    # One condition, so that Spark doesn't compute the text's statistics a
+    # second time to filter by a part of it first.
+    odd = F.coalesce(F.when(F.col("base_failed"), F.lit(float("inf"))).otherwise(F.col("distance")), F.lit(0.0))
     return (rows.join(groups, GROUP, "left")
             .withColumn("distance", _distance([F.col(c) for c in STATISTICS]) / F.col("scale"))
-            .withColumn("kept", ~F.col("base_failed") & near)
+            .withColumn("kept", odd <= limit)
             .drop("centre", "factor", "scale"))
 
 
