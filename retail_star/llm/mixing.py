@@ -140,8 +140,8 @@ def rate_of(chances: Column, steps: list[list[float]]) -> Column:
 def copies_of(rate: Column, *key: Column | str) -> Column:
     """Whole copies of a document for its rate, on average the rate."""
     chance = F.pmod(F.xxhash64(*key), F.lit(1 << 20)) / float(1 << 20)
-    near = F.abs(rate - F.round(rate)) <= SNAP
-    return F.when(near, F.round(rate)).otherwise(F.floor(rate + chance)).cast("int")
+    return let(rate, lambda r: F.when(F.abs(r - F.round(r)) <= SNAP, F.round(r))
+               .otherwise(F.floor(r + chance)).cast("int"))
 
 
 def document_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float]) -> DataFrame:
@@ -171,7 +171,6 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float]) -> D
     member = classifier.membership(F.col("text"))
     members = materialize(docs.select(member.alias("m")).select("m.*"))
     steps = fit_rates(members, [targets.get(d, 0.0) for d in classifier.domains])
-    copies = docs.select(F.struct(*docs.columns).alias("_row"), member["chances"].alias("_chances")).select(
-        "_row", copies_of(rate_of(F.col("_chances"), steps), F.col("_row.doc_id")).alias("_copies"))
-    return (copies.where("_copies > 0").select("_row", F.explode(F.sequence(F.lit(1), "_copies")))
+    copies = let(member["chances"], lambda c: copies_of(rate_of(c, steps), F.col("doc_id")))
+    return (docs.select(F.struct(*docs.columns).alias("_row"), F.explode(F.array_repeat(F.lit(0), copies)))
             .select("_row.*"))
