@@ -37,9 +37,6 @@ SOURCE_COLUMNS: tuple[str, ...] = (
     "invoice_date", "unit_price", "customer_id", "country",
 )
 
-# Largest table, in rows, that may be numbered or summed in one task.
-SMALL_TABLE_ROWS = 1_000_000
-
 STAR_TABLES: tuple[str, ...] = (
     "dim_producto", "dim_cliente", "dim_fecha", "dim_region", "fact_ventas",
 )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retail_star.config import INVOICE_DATE_FORMAT
 
 # Strict shape of 'yyyy-MM-dd HH:mm:ss'; field ranges are checked on build.
-_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def try_parse_invoice_time(c: Column | str, fmt: str = INVOICE_DATE_FORMAT) -> Column:

@@ -57,9 +57,10 @@ def label_rejections(canonical: DataFrame, *, prefix: str = RETURN_PREFIX,
 def clean_from_labelled(labelled: DataFrame, date_format: str = INVOICE_DATE_FORMAT) -> DataFrame:
     """The cleaning stage's output taken from labelled lines: the lines that
     pass every cleaning rule (kept or later removed as internal codes), with
-    the invoice date parsed. Equal to ``clean_lines`` on the same input."""
+    the invoice date parsed and checked. Equal to ``clean_lines`` on the same
+    input, and written likewise."""
     passed = labelled.where(F.col("reason").isin("kept", "internal_code"))
-    return parse_invoice_date(passed, date_format).select(*CLEAN_COLUMNS)
+    return materialize(parse_invoice_date(passed, date_format).select(*CLEAN_COLUMNS))
 
 
 def reason_counts(labelled: DataFrame, by: list[str] | None = None) -> DataFrame:

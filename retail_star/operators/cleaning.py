@@ -175,8 +175,10 @@ def clean_lines(raw: DataFrame, *, prefix: str = RETURN_PREFIX,
     parsed to ``timestamp_ntz``.
 
     The lines entering the fences are materialised once: both fences and the
-    final filter read them, and the dedup shuffle is not repeated.
+    final filter read them, and the dedup shuffle is not repeated. The result
+    is written too: that checks every surviving line's date here, whichever
+    lines and columns later steps read.
     """
     entering = materialize(pre_fence_lines(canonical_lines(raw), prefix).select(*CLEAN_COLUMNS))
     kept = fence_lines(entering, factor, fence_method)
-    return parse_invoice_date(kept, date_format).select(*CLEAN_COLUMNS)
+    return materialize(parse_invoice_date(kept, date_format).select(*CLEAN_COLUMNS))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_star.functions.dates import calendar_columns
-from retail_star.operators.keys import assign_keys, max_key
+from retail_star.operators.keys import assign_few_keys, assign_keys, max_key
 
 DIM_FECHA_COLUMNS = ("fecha_key", "date", "year", "month", "quarter", "week",
                      "day_of_week", "month_name")
@@ -30,24 +30,15 @@ def first_by_key(lines: DataFrame, natural: str, attribute: str | None = None,
     return lines.groupBy(natural).agg(*aggs)
 
 
-def value_counts_bound(lines: DataFrame, columns: list[str]) -> dict[str, int]:
-    """Estimated upper bounds on the number of distinct values (null counted)
-    of each column, from one pass of mergeable sketches: no row is shuffled,
-    unlike exact distinct counts. The bounds only choose how a dimension is
-    numbered, so a sketch's small error cannot change any key."""
-    row = lines.agg(*[F.approx_count_distinct(c, 0.02).alias(c) for c in columns]).first()
-    return {c: int(row[c] * 1.1) + 2 for c in columns}
-
-
-def dim_producto(lines: DataFrame, rows: int | None = None) -> DataFrame:
+def dim_producto(lines: DataFrame) -> DataFrame:
     firsts = first_by_key(lines, "stock_code", "description")
-    return assign_keys(firsts, "producto_key", ["_first"], rows=rows).select(
+    return assign_keys(firsts, "producto_key", ["_first"]).select(
         "producto_key", "stock_code", "description")
 
 
-def dim_cliente(lines: DataFrame, rows: int | None = None) -> DataFrame:
+def dim_cliente(lines: DataFrame) -> DataFrame:
     firsts = first_by_key(lines, "customer_id", "country")
-    return assign_keys(firsts, "cliente_key", ["_first"], rows=rows).select(
+    return assign_keys(firsts, "cliente_key", ["_first"]).select(
         "cliente_key", "customer_id", "country")
 
 
@@ -56,15 +47,15 @@ def with_calendar(dates: DataFrame) -> DataFrame:
     return dates.withColumns(calendar_columns(F.col("date")))
 
 
-def dim_fecha(lines: DataFrame, rows: int | None = None) -> DataFrame:
+def dim_fecha(lines: DataFrame) -> DataFrame:
     dates = lines.select("date").distinct()
-    return with_calendar(assign_keys(dates, "fecha_key", ["date"], rows=rows)) \
+    return with_calendar(assign_few_keys(dates, "fecha_key", ["date"])) \
         .select(*DIM_FECHA_COLUMNS)
 
 
-def dim_region(lines: DataFrame, rows: int | None = None) -> DataFrame:
+def dim_region(lines: DataFrame) -> DataFrame:
     firsts = first_by_key(lines, "country")
-    return assign_keys(firsts, "region_key", ["_first"], rows=rows).select(
+    return assign_few_keys(firsts, "region_key", ["_first"]).select(
         "region_key", "country")
 
 
@@ -101,6 +92,6 @@ def extend_dim_fecha(existing: DataFrame, lines: DataFrame) -> DataFrame:
     dates = lines.select("date").distinct()
     fresh = dates.join(existing.select(F.col("date").alias("_d")),
                        F.col("date") == F.col("_d"), "left_anti")
-    added = with_calendar(assign_keys(fresh, "fecha_key", ["date"],
-                                      start=max_key(existing, "fecha_key")))
+    added = with_calendar(assign_few_keys(fresh, "fecha_key", ["date"],
+                                          start=max_key(existing, "fecha_key")))
     return existing.select(*DIM_FECHA_COLUMNS).unionByName(added.select(*DIM_FECHA_COLUMNS))

@@ -20,7 +20,6 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_star.config import SMALL_TABLE_ROWS
 from retail_star.operators.running import running_total
 
 FenceMethod = Literal["exact", "approx"]
@@ -29,8 +28,7 @@ FenceMethod = Literal["exact", "approx"]
 APPROX_ACCURACY = 10_000
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: tuple[float, ...],
-                    small_rows: int = SMALL_TABLE_ROWS) -> list[float | None]:
+def exact_quantiles(df: DataFrame, col: str, probs: tuple[float, ...]) -> list[float | None]:
     """Exact linearly interpolated quantiles of ``col`` (as double) for
     ``probs``; nulls ignored, None when there are no values.
 
@@ -40,12 +38,12 @@ def exact_quantiles(df: DataFrame, col: str, probs: tuple[float, ...],
     values = F.col(col).cast("double")
     counts = df.where(values.isNotNull()).groupBy(values.alias("_v")) \
         .agg(F.count(F.lit(1)).alias("_n"))
-    total, distinct = counts.agg(F.sum("_n"), F.count(F.lit(1))).first()
+    total = counts.agg(F.sum("_n")).first()[0]
     if not total:
         return [None for _ in probs]
     ranks = sorted({r for p in probs for r in (math.floor(p * (total - 1)),
                                                  math.ceil(p * (total - 1)))})
-    cum = running_total(counts, "_n", "_cum", [F.col("_v")], small_rows, rows=distinct)
+    cum = running_total(counts, "_n", "_cum", [F.col("_v")])
     hit = None
     for r in ranks:
         term = (F.col("_cum") - F.col("_n") <= r) & (F.lit(r) < F.col("_cum"))

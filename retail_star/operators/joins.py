@@ -14,12 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def at_most_rows(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows. Counts at most
-    ``limit + 1`` rows, so the check stays cheap on a large table."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def lookup_key(lines: DataFrame, dim: DataFrame, natural: str, key: str, *,
                null_safe: bool = False) -> DataFrame:
     """Left-join ``dim``'s surrogate ``key`` onto ``lines`` by ``natural`` key.

@@ -17,8 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_star.config import SMALL_TABLE_ROWS
-from retail_star.operators.joins import at_most_rows
 from retail_star.session import materialize
 
 _POSITION_BITS = 33
@@ -26,23 +24,14 @@ _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 
 def assign_keys(df: DataFrame, key: str, order: Sequence[Column | str],
-                start: Column | int = 0, small_rows: int = SMALL_TABLE_ROWS,
-                rows: int | None = None) -> DataFrame:
+                start: Column | int = 0) -> DataFrame:
     """Add ``key`` numbering the rows ``start + 1``, ``start + 2``, ... in
     ascending ``order`` (which must be a total order over the rows).
 
     ``start`` may be a scalar Column (e.g. a scalar subquery holding the
     largest existing key) to continue an existing numbering.
-
-    A table of at most ``small_rows`` rows (checked by counting) is numbered
-    by one ``row_number`` window; a larger one by range partitions and
-    offsets. ``rows``, an upper bound on the row count the caller already
-    has, saves the count.
     """
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    if (rows <= small_rows) if rows is not None else at_most_rows(df, small_rows):
-        numbered = F.row_number().over(Window.orderBy(*order))
-        return df.withColumn(key, (start_col + numbered).cast("long"))
     tagged = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
@@ -57,6 +46,14 @@ def assign_keys(df: DataFrame, key: str, order: Sequence[Column | str],
     return keyed.drop("_mid", "_part", "_offset")
 
 
+def assign_few_keys(df: DataFrame, key: str, order: Sequence[Column | str],
+                    start: Column | int = 0) -> DataFrame:
+    """As :func:`assign_keys`, in one window: for values that stay few however
+    many lines there are, such as dates and countries."""
+    start_col = start if isinstance(start, Column) else F.lit(int(start))
+    return df.withColumn(key, (start_col + F.row_number().over(Window.orderBy(*order))).cast("long"))
+
+
 def max_key(df: DataFrame, key: str) -> Column:
     """Scalar subquery: the largest ``key`` of ``df``, 0 when it is empty."""
     return df.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("m")).scalar()

@@ -329,8 +329,8 @@ def new_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return per_cm.groupBy("year", "month").agg(
         F.count_distinct("cliente_key").alias("customers"),
         F.count_distinct(F.when(F.col("_new"), F.col("cliente_key"))).alias("new_customers"),
-        F.sum(F.when(F.col("_new"), F.col("revenue"))).alias("new_revenue"),
-        F.sum(F.when(~F.col("_new"), F.col("revenue"))).alias("returning_revenue"))
+        F.sum(F.when(F.col("_new"), F.col("revenue")).otherwise(0.0)).alias("new_revenue"),
+        F.sum(F.when(~F.col("_new"), F.col("revenue")).otherwise(0.0)).alias("returning_revenue"))
 
 
 def basket_size_by_country(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,8 +149,8 @@ NEW_CUSTOMERS_BY_MONTH_SQL = _FRM + """,
 firsts AS (SELECT cliente_key, min(year * 12 + month) AS first_m FROM f GROUP BY cliente_key)
 SELECT year, month, count(DISTINCT f.cliente_key) AS customers,
   count(DISTINCT f.cliente_key) FILTER (WHERE year * 12 + month = first_m) AS new_customers,
-  sum(revenue) FILTER (WHERE year * 12 + month = first_m) AS new_revenue,
-  sum(revenue) FILTER (WHERE year * 12 + month <> first_m) AS returning_revenue
+  coalesce(sum(revenue) FILTER (WHERE year * 12 + month = first_m), 0) AS new_revenue,
+  coalesce(sum(revenue) FILTER (WHERE year * 12 + month <> first_m), 0) AS returning_revenue
 FROM f JOIN firsts USING (cliente_key) GROUP BY year, month"""
 
 BASKET_SIZE_BY_COUNTRY_SQL = _FRM + """,

@@ -32,15 +32,15 @@ def features(spark: SparkSession, folder: str, margin: float = GROSS_MARGIN) ->
 
 
 def star_from_features(lines: DataFrame) -> dict[str, DataFrame]:
-    """The five star tables built from feature lines. One aggregate pass
-    bounds the size of all four dimensions, which picks how each is keyed."""
-    sizes = dimensions.value_counts_bound(lines, ["stock_code", "customer_id", "date", "country"])
+    """The five star tables built from feature lines. Each dimension is
+    written once; the fact joins, and publishing copies, what was written."""
     dims = {
-        "dim_producto": dimensions.dim_producto(lines, sizes["stock_code"]),
-        "dim_cliente": dimensions.dim_cliente(lines, sizes["customer_id"]),
-        "dim_fecha": dimensions.dim_fecha(lines, sizes["date"]),
-        "dim_region": dimensions.dim_region(lines, sizes["country"]),
+        "dim_producto": dimensions.dim_producto(lines),
+        "dim_cliente": dimensions.dim_cliente(lines),
+        "dim_fecha": dimensions.dim_fecha(lines),
+        "dim_region": dimensions.dim_region(lines),
     }
+    dims = {name: materialize(dim) for name, dim in dims.items()}
     return {**dims, "fact_ventas": fact_ventas(lines, dims)}
 
 

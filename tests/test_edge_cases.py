@@ -87,6 +87,14 @@ def test_bad_date_on_surviving_line_fails(spark):
         clean_lines(raw_lines(spark, [line(date=None)])).collect()
 
 
+def test_bad_date_fails_whatever_is_read_later(spark):
+    # Corrupted on purpose: no date on an internal code's line, and a line break after one.
+    with pytest.raises(PySparkException):
+        clean_lines(raw_lines(spark, [line(date="not a date"), line()])).count()
+    with pytest.raises(PySparkException):
+        clean_lines(raw_lines(spark, [line(date="2010-12-01 08:26:00\n")])).count()
+
+
 def test_bad_date_on_removed_line_is_ignored(spark):
     out = clean_lines(raw_lines(spark, [line(invoice="C9", date="bad"), line()]))
     assert out.count() == 1

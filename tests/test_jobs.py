@@ -24,6 +24,15 @@ def test_bad_date_fails_before_publishing(spark):
     assert not spark.catalog.databaseExists(db) or not spark.catalog.tableExists("fact_ventas", db)
 
 
+def test_bad_date_of_an_internal_code_publishes_nothing(spark):
+    db = f"bad_{uuid.uuid4().hex[:8]}"
+    # Made up: postage with a corrupted date, which a later rule would remove.
+    rows = GOLDEN + [("2000", "POST", "POSTAGE", 1, "not a date", 1.0, "100.0", "France")]
+    with pytest.raises(PySparkException):
+        build_warehouse(spark, raw_lines(spark, rows), _root(spark, "bad"), database=db)
+    assert not spark.catalog.databaseExists(db)
+
+
 def test_build_then_rerun_publishes_same_tables(spark):
     db = f"good_{uuid.uuid4().hex[:8]}"
     root = _root(spark, "good")

@@ -1,5 +1,5 @@
-"""The large-table paths (range partitions with offsets) give the same
-answers as the one-task paths and as a brute-force computation."""
+"""Numbering, running totals and quantiles over range partitions with
+offsets give the same answers as a brute-force computation."""
 
 from __future__ import annotations
 
@@ -20,10 +20,9 @@ def values(spark):
         .repartition(6)
 
 
-@pytest.mark.parametrize("small_rows", [0, 1_000_000])
-def test_exact_quantiles_match_numpy(values, small_rows):
+def test_exact_quantiles_match_numpy(values):
     data, df = values
-    got = exact_quantiles(df, "x", (0.25, 0.5, 0.75), small_rows=small_rows)
+    got = exact_quantiles(df, "x", (0.25, 0.5, 0.75))
     want = np.percentile(np.array(data), [25, 50, 75], method="linear")
     assert got == pytest.approx(list(want), rel=1e-12)
 
@@ -33,24 +32,22 @@ def test_exact_quantiles_of_nothing(spark):
     assert exact_quantiles(df, "x", (0.25, 0.75)) == [None, None]
 
 
-@pytest.mark.parametrize("small_rows", [0, 1_000_000])
-def test_assign_keys_is_gap_free_in_order(spark, small_rows):
+def test_assign_keys_is_gap_free_in_order(spark):
     df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 100003).alias("first"))
-    keyed = assign_keys(df, "k", ["first"], small_rows=small_rows).collect()
+    keyed = assign_keys(df, "k", ["first"]).collect()
     pairs = sorted((r["first"], r["k"]) for r in keyed)
     assert [k for _, k in pairs] == list(range(1, 5001))
 
 
 def test_assign_keys_continues_after_start(spark):
     df = spark.createDataFrame([(30,), (10,), (20,)], "first long")
-    keyed = assign_keys(df, "k", ["first"], start=100, small_rows=0).orderBy("first").collect()
+    keyed = assign_keys(df, "k", ["first"], start=100).orderBy("first").collect()
     assert [r["k"] for r in keyed] == [101, 102, 103]
 
 
-@pytest.mark.parametrize("small_rows", [0, 1_000_000])
-def test_running_total_matches_cumsum(spark, small_rows):
+def test_running_total_matches_cumsum(spark):
     df = spark.range(0, 3000, 1, 5).select(F.col("id").alias("o"), (F.col("id") % 13).alias("v"))
-    out = running_total(df, "v", "c", [F.col("o").desc()], small_rows=small_rows).collect()
+    out = running_total(df, "v", "c", [F.col("o").desc()]).collect()
     got = {r["o"]: r["c"] for r in out}
     order = sorted(got, reverse=True)
     expect = np.cumsum([o % 13 for o in order])
