@@ -1,7 +1,7 @@
 """Cleaning audit: the first rule that removes each raw line.
 
 Every raw line is labelled in one plan: an aggregate over the eight source
-columns, joined back, finds earlier identical copies, narrow predicates test
+columns, joined back by line number, finds earlier identical copies, narrow predicates test
 the other rules, and the two fences come from the same lines the cleaning stage feeds
 them (so the labels agree with ``clean_lines`` exactly). The counts per
 label are the audit; the labelled rejects are the quarantine.
@@ -16,7 +16,7 @@ from retail_star.config import FENCE_FACTOR, INVOICE_DATE_FORMAT, RETURN_PREFIX,
 from retail_star.functions.dates import try_parse_invoice_time
 from retail_star.functions.text import has_padding
 from retail_star.operators.cleaning import (
-    CLEAN_COLUMNS, has_positive_values, is_return, parse_invoice_date, with_first_copy)
+    CLEAN_COLUMNS, has_positive_values, is_return, mark_duplicates, parse_invoice_date)
 from retail_star.operators.fences import FenceMethod, quartile_fence
 from retail_star.operators.normalize import is_internal_code, normal_stock_code
 from retail_star.session import materialize
@@ -34,12 +34,12 @@ def label_rejections(canonical: DataFrame, *, prefix: str = RETURN_PREFIX,
     """Canonical raw lines with a ``reason`` column: the first cleaning or
     normalising rule that removes the line, or 'kept'. Materialised, since
     the fences and every caller read it."""
-    first_rules = F.when(F.col("line_no") != F.col("_first_copy"), F.lit("duplicate")) \
+    first_rules = F.when(F.col("_duplicate"), F.lit("duplicate")) \
         .when(is_return("invoice_id", prefix), F.lit("return")) \
         .when(F.col("customer_id").isNull(), F.lit("no_customer")) \
         .when(~has_positive_values(), F.lit("not_positive"))
-    staged = materialize(with_first_copy(canonical).withColumn("_early", first_rules)
-                         .drop("_first_copy"))
+    staged = materialize(mark_duplicates(canonical).withColumn("_early", first_rules)
+                         .drop("_duplicate"))
     entering = staged.where(F.col("_early").isNull())
     q_fence = quartile_fence(entering, "quantity", factor, fence_method).select("fence").scalar()
     after_q = entering.where(F.col("quantity") <= q_fence)

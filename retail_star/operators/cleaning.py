@@ -93,23 +93,18 @@ def drop_exact_duplicates(df: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS
     return out
 
 
-def with_first_copy(df: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS,
-                    order_col: str = "line_no", out: str = "_first_copy") -> DataFrame:
-    """Add ``out``: the smallest ``order_col`` among the lines equal to this
-    one in ``columns`` (nulls equal).
-
-    Aggregate-then-join rather than a window: the aggregate combines copies
-    map-side, and a group holding a huge number of copies is split by
-    adaptive skew handling in the join instead of landing in one task.
+def mark_duplicates(df: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS,
+                    order_col: str = "line_no", out: str = "_duplicate") -> DataFrame:
+    """Add ``out``: whether an equal line (in ``columns``, nulls equal) has a
+    smaller ``order_col``, which must be unique.
+
+    The aggregate over the wide text columns combines copies map-side. Only
+    the numbers of first copies are joined back: a narrow key without skew.
     """
-    firsts = df.groupBy(*columns).agg(F.min(order_col).alias(out))
-    renamed = firsts.select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(columns)], out)
-    cond = None
-    for i, c in enumerate(columns):
-        term = df[c].eqNullSafe(renamed[f"_k_{i}"])
-        cond = term if cond is None else cond & term
-    joined = df.join(renamed, cond, "left")
-    return joined.drop(*[f"_k_{i}" for i in range(len(columns))])
+    firsts = df.groupBy(*columns).agg(F.min(order_col).alias(order_col)) \
+        .select(order_col, F.lit(True).alias("_first"))
+    return (df.join(firsts, order_col, "left")
+            .withColumn(out, F.col("_first").isNull()).drop("_first"))
 
 
 def is_return(invoice: Column | str = "invoice_id", prefix: str = RETURN_PREFIX) -> Column:

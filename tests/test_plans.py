@@ -3,7 +3,13 @@ over the fact, broadcasts only of checked small sides."""
 
 from __future__ import annotations
 
+import re
+
+from retail_star.operators.cleaning import canonical_lines, mark_duplicates, parse_invoice_date
+from retail_star.operators.features import line_features
+from retail_star.operators.normalize import normalize_lines
 from retail_star.plans import kpis, stages
+from retail_star.sources.tables import read_invoice_lines
 
 
 def _plan(df) -> str:
@@ -18,9 +24,9 @@ def test_no_python_udfs_in_the_pipeline(spark, sf_small):
 
 def test_kpi_scan_reads_only_needed_columns(spark, sf_small):
     plan = _plan(kpis.kpi_by_product(spark, sf_small))
-    assert "ReadSchema: struct<producto_key:bigint,quantity:bigint,revenue:double," in plan or \
-        "ReadSchema: struct<invoice_id:string,producto_key:bigint,quantity:bigint" in plan
-    assert "cogs" not in plan.split("dw_fact_ventas")[0] or "ticket_value" not in plan
+    scans = [set(re.findall(r"(\w+):", found)) for found in re.findall(r"ReadSchema: struct<([^>]*)>", plan)]
+    assert {"invoice_id", "producto_key", "quantity", "revenue", "gross_profit"} in scans
+    assert not any("cogs" in columns or "ticket_value" in columns for columns in scans)
 
 
 def test_small_dimensions_are_broadcast(spark, sf_small):
@@ -29,6 +35,16 @@ def test_small_dimensions_are_broadcast(spark, sf_small):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_invoice_total_does_not_window_the_fact(spark, sf_small):
-    plan = _plan(stages.features(spark, sf_small))
-    assert "Window" not in plan
+def _dated_lines(spark, folder):
+    return parse_invoice_date(canonical_lines(read_invoice_lines(spark, folder)))
+
+
+def test_invoice_total_does_not_window_the_lines(spark, sf_small):
+    plan = _plan(line_features(normalize_lines(_dated_lines(spark, sf_small))))
+    assert "HashAggregate" in plan and "Window" not in plan
+
+
+def test_duplicates_are_joined_by_line_number_alone(spark, sf_small):
+    plan = _plan(mark_duplicates(canonical_lines(read_invoice_lines(spark, sf_small))))
+    joins = re.findall(r"\w+Join \[([^\]]*)\]", plan)
+    assert joins and all(re.fullmatch(r"line_no#\d+L?", keys) for keys in joins)
