@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +25,11 @@ from retail_star.session import materialize, new_work_dir, shared_dir
 from retail_star.sinks import csv_export, sql_dump
 from retail_star.sinks.copy import copy_database
 from retail_star.sinks.publish import (
-    ensure_database, publish_tables, published_row_counts, quote_ident, register_parquet_table)
+    ensure_database, has_merged, publish_tables, published_paths, published_row_counts, quote_ident,
+    record_run, register_parquet_table)
 from retail_star.sources.tables import (
-    STAR_SCHEMAS, WAREHOUSE_PREFIX, read_invoice_lines, read_warehouse, table_path)
+    STAR_SCHEMAS, WAREHOUSE_PREFIX, read_invoice_lines, read_table, read_warehouse,
+    table_path)
 
 DEFAULT_DATABASE = "retail_dw"
 
@@ -166,16 +167,21 @@ def batch_fingerprint(raw: DataFrame) -> str:
     return f"{row['n']}-{row['h']}".replace("-", "m").replace(".", "")
 
 
-def merge_batch(spark: SparkSession, raw_batch: DataFrame, current: dict[str, DataFrame],
-                root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Merge a batch of raw lines into a star and publish the result.
+def merge_batch(spark: SparkSession, raw_batch: DataFrame, root: str,
+                database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Merge a batch of raw lines into the star last published under ``root``
+    and publish the result there. Returns the batch's fact rows.
 
-    Dimensions are extended (existing keys and attributes kept); the
-    batch's fact rows replace the current fact rows of the same invoices
-    (null invoice ids never match) and all other rows stay. Returns the
-    batch's fact rows. A batch already merged into ``root`` (same content
-    fingerprint) is not merged again, so a rerun changes nothing.
+    Dimensions are extended (existing keys and attributes kept); the batch's
+    fact rows replace the current fact rows of the same invoices, and all
+    other rows stay. Rows without an invoice id replace nothing: they are
+    added when the batch is first merged. The manifest write that publishes
+    the merged star also records the batch, so merging the same lines again
+    (at once, after a stop at any point or after other batches) adds none twice.
     """
+    warehouse = f"{root}/warehouse"
+    current = {name: read_table(spark, path, STAR_SCHEMAS[name])
+               for name, path in published_paths(spark, warehouse).items()}
     lines = materialize(line_features(normalize_lines(clean_lines(raw_batch))))
     dims = {
         "dim_producto": dimensions.upsert_dim_producto(current["dim_producto"], lines),
@@ -183,24 +189,37 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, current: dict[str, Da
         "dim_fecha": dimensions.extend_dim_fecha(current["dim_fecha"], lines),
         "dim_region": dimensions.upsert_dim_region(current["dim_region"], lines),
     }
+    dims = {name: materialize(df) for name, df in dims.items()}
     batch_fact = materialize(fact_ventas(lines, dims))
-    marker = f"{root}/_merged/batch={batch_fingerprint(raw_batch)}"
-    try:
-        spark.read.parquet(marker)
-        return batch_fact
-    except AnalysisException:
-        pass
-    replaced = batch_fact.select("invoice_id").where(F.col("invoice_id").isNotNull()).distinct()
-    kept = current["fact_ventas"].join(replaced, "invoice_id", "left_anti")
-    merged = kept.select(*batch_fact.columns).unionByName(batch_fact)
-    publish_tables(spark, {**dims, "fact_ventas": merged}, f"{root}/warehouse", database)
-    spark.range(1).write.mode("errorifexists").parquet(marker)
+    batch = batch_fingerprint(raw_batch)
+    named = batch_fact.where(F.col("invoice_id").isNotNull())
+    added = named if has_merged(spark, warehouse, batch) else batch_fact
+    kept = current["fact_ventas"].join(named.select("invoice_id").distinct(), "invoice_id", "left_anti")
+    merged = kept.select(*batch_fact.columns).unionByName(added)
+    publish_tables(spark, {**dims, "fact_ventas": merged}, warehouse, database, batch=batch)
     return batch_fact
 
 
+def _adopt_warehouse(spark: SparkSession, folder: str, purpose: str) -> str:
+    """A new root whose current star is the folder's tables, where they lie."""
+    root = new_work_dir(spark, purpose)
+    record_run(spark, f"{root}/warehouse", uuid.uuid4().hex,
+               {name: table_path(folder, WAREHOUSE_PREFIX + name) for name in STAR_TABLES})
+    return root
+
+
 def warehouse_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the folder's raw lines, as a new batch, into its published star."""
-    current = read_warehouse(spark, folder)
-    return merge_batch(spark, read_invoice_lines(spark, folder), current,
-                       new_work_dir(spark, "merge"),
+    return merge_batch(spark, read_invoice_lines(spark, folder),
+                       _adopt_warehouse(spark, folder, "merge"),
                        database=f"retail_merge_{uuid.uuid4().hex[:12]}")
+
+
+def warehouse_merge_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """The published fact after merging the folder's raw lines twice, the
+    second time into what the first merge published: equal to merging once."""
+    root = _adopt_warehouse(spark, folder, "merge-rerun")
+    database = f"retail_rerun_{uuid.uuid4().hex[:12]}"
+    for _ in range(2):
+        merge_batch(spark, read_invoice_lines(spark, folder), root, database)
+    return published(spark, database)["fact_ventas"]

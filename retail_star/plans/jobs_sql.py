@@ -63,7 +63,7 @@ DIM_CLIENTE_UPSERT_SQL = "WITH " + _EXTENSIONS + "SELECT * FROM x_cliente"
 DIM_FECHA_EXTEND_SQL = "WITH " + _EXTENSIONS + "SELECT * FROM x_fecha"
 DIM_REGION_UPSERT_SQL = "WITH " + _EXTENSIONS + "SELECT * FROM x_region"
 
-WAREHOUSE_INCREMENTAL_MERGE_SQL = "WITH " + _EXTENSIONS + """
+_BATCH_FACT = """
 SELECT f.invoice_id, p.producto_key, c.cliente_key, d.fecha_key, r.region_key, f.quantity,
   f.unit_price, f.revenue, f.cogs, f.gross_profit, f.gross_margin_pct, f.ticket_value
 FROM feat f
@@ -71,3 +71,13 @@ LEFT JOIN x_producto p ON f.stock_code IS NOT DISTINCT FROM p.stock_code
 LEFT JOIN x_cliente c ON f.customer_id = c.customer_id
 LEFT JOIN x_fecha d ON f.date = d.date
 LEFT JOIN x_region r ON f.country IS NOT DISTINCT FROM r.country"""
+
+WAREHOUSE_INCREMENTAL_MERGE_SQL = "WITH " + _EXTENSIONS + _BATCH_FACT
+
+WAREHOUSE_MERGE_RERUN_SQL = "WITH " + _EXTENSIONS + ", batch_fact AS (" + _BATCH_FACT + """)
+SELECT * FROM batch_fact
+UNION ALL
+SELECT invoice_id, producto_key, cliente_key, fecha_key, region_key, quantity, unit_price, revenue,
+  cogs, gross_profit, gross_margin_pct, ticket_value
+FROM dw_fact_ventas o
+WHERE NOT EXISTS (SELECT 1 FROM feat f WHERE f.invoice_id = o.invoice_id)"""

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from retail_star.plans.jobs import build_warehouse, merge_batch, published
 from retail_star.session import shared_dir
+from retail_star.sinks import publish
 from tests.rows import GOLDEN, raw_lines
 
 
@@ -47,19 +48,44 @@ def test_build_then_rerun_publishes_same_tables(spark):
     assert first.quality.first()["line_count"] == 7
 
 
-def test_merge_twice_equals_merge_once(spark):
-    db = f"merge_{uuid.uuid4().hex[:8]}"
-    root = _root(spark, "merge")
-    base = build_warehouse(spark, raw_lines(spark, GOLDEN[:5]), _root(spark, "base"),
-                           database=f"{db}_base")
-    current = {n: df for n, df in base.tables.items()}
-    batch = raw_lines(spark, GOLDEN[5:] + [(None, "Z9", "LOOSE", 2, "2010-05-01 09:00:00", 1.5,
-                                             "500.0", "Spain")])
-    new_rows = merge_batch(spark, batch, current, root, database=db)
-    once = {n: df.count() for n, df in published(spark, db).items()}
-    merge_batch(spark, batch, current, root, database=db)
-    twice = {n: df.count() for n, df in published(spark, db).items()}
-    assert once == twice
-    assert once["fact_ventas"] == current["fact_ventas"].count() + new_rows.count()
+def _fact(spark, db):
+    return sorted(published(spark, db)["fact_ventas"].collect(), key=str)
+
+
+# Made up: a line without an invoice id, which replaces no earlier line.
+LOOSE = (None, "Z9", "LOOSE", 2, "2010-05-01 09:00:00", 1.5, "500.0", "Spain")
+
+
+def test_merging_again_into_the_published_star_changes_nothing(spark, monkeypatch):
+    db, root = f"merge_{uuid.uuid4().hex[:8]}", _root(spark, "merge")
+    base = build_warehouse(spark, raw_lines(spark, GOLDEN[:5]), root, database=db)
+    before = base.tables["fact_ventas"].count()
+    batch = raw_lines(spark, GOLDEN[5:] + [LOOSE])
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:  # a stop after writing, before the run counts
+        patch.setattr(publish, "record_run", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_batch(spark, batch, root, db)
+    new_rows = merge_batch(spark, batch, root, db)
+    once = _fact(spark, db)
+    assert len(once) == before + new_rows.count()
+    merge_batch(spark, batch.orderBy("customer_id"), root, db)
+    assert _fact(spark, db) == once
     keys = [r["producto_key"] for r in published(spark, db)["dim_producto"].collect()]
     assert sorted(keys) == list(range(1, len(keys) + 1))
+
+
+def test_an_earlier_batch_merged_again_replaces_a_later_one(spark):
+    db, root = f"merge_{uuid.uuid4().hex[:8]}", _root(spark, "merge")
+    build_warehouse(spark, raw_lines(spark, GOLDEN[:5]), root, database=db)
+    line = ("3000", "Z8", "THING", 1, "2010-05-01 09:00:00", 1.5, "500.0", "Spain")
+    first = raw_lines(spark, [line, LOOSE])
+    merge_batch(spark, first, root, db)
+    once = _fact(spark, db)
+    merge_batch(spark, raw_lines(spark, [(*line[:3], 7, *line[4:])]), root, db)
+    assert [r["quantity"] for r in _fact(spark, db) if r["invoice_id"] == "3000"] == [7]
+    merge_batch(spark, first, root, db)
+    assert _fact(spark, db) == once
