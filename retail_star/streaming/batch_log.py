@@ -5,6 +5,11 @@ one log entry naming them. A batch whose entry exists is skipped when Spark
 replays it after a restart; an attempt that failed before logging leaves
 folders that no reader ever sees. Readers take, per batch id, the first
 logged attempt.
+
+The log is kept in generations of a fixed number of batches. A generation opens
+by merging each output of all earlier ones into a single folder, so the log
+entries and folders that a micro-batch reads stay few however long the stream
+runs.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_SCHEMA = T.StructType([
@@ -24,24 +30,55 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+BATCHES_PER_GENERATION = 50
+
+
 class BatchLog:
     """Outputs of a streaming job, one folder per (output, batch, attempt)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, generation: int = BATCHES_PER_GENERATION):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.generation = generation
 
     def snapshot(self) -> "LogSnapshot":
-        """The log as it stands: one small row per output of each committed
-        batch, read once per micro-batch."""
+        """All committed outputs, for readers of the stream's results."""
+        try:
+            log = self.spark.read.schema(T.StructType([*_LOG_SCHEMA, T.StructField("generation", T.LongType())])).parquet(f"{self.root}/_log")
+        except AnalysisException:
+            return LogSnapshot(self.spark, [])
+        latest = log.agg(F.max("generation")).first()[0]
+        return LogSnapshot(self.spark, self._entries(latest))
+
+    def snapshot_for(self, batch_id: int) -> "LogSnapshot":
+        """The committed outputs that micro-batch ``batch_id`` builds on. The
+        first batch of a generation opens it."""
+        number = batch_id // self.generation
+        entries = self._entries(number)
+        if not entries and number:
+            self._open_generation(number)
+            entries = self._entries(number)
+        return LogSnapshot(self.spark, entries)
+
+    def _entries(self, generation: int) -> list[tuple[int, str, str, str]]:
+        """One small row per output of each of the generation's batches."""
         try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
+            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path(generation)).collect()
         except AnalysisException:
-            rows = []
-        return LogSnapshot(self.spark, [(r["batch_id"], r["name"], r["path"], r["attempt"])
-                                        for r in rows])
+            return []
+        return [(r["batch_id"], r["name"], r["path"], r["attempt"]) for r in rows]
+
+    def _log_path(self, generation: int) -> str:
+        return f"{self.root}/_log/generation={generation}"
 
-    def write(self, batch_id: int, outputs: Mapping[str, DataFrame]) -> None:
+    def _open_generation(self, number: int) -> None:
+        """Merge all earlier outputs, logged as those of the batch before."""
+        earlier = next(filter(None, map(self._entries, range(number - 1, -1, -1))), [])
+        merged = LogSnapshot(self.spark, earlier).merged()
+        if merged:
+            self.write(number * self.generation - 1, merged, number)
+
+    def write(self, batch_id: int, outputs: Mapping[str, DataFrame], generation: int | None = None) -> None:
         """Write every output of a batch, then log them together."""
         attempt = uuid.uuid4().hex
         rows = []
@@ -49,8 +86,9 @@ class BatchLog:
             path = f"{self.root}/{name}/batch={batch_id}-{attempt}"
             df.write.mode("errorifexists").parquet(path)
             rows.append((batch_id, name, path, attempt))
+        number = batch_id // self.generation if generation is None else generation
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append") \
-            .parquet(f"{self.root}/_log")
+            .parquet(self._log_path(number))
 
 
 class LogSnapshot:
@@ -79,3 +117,8 @@ class LogSnapshot:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    def merged(self) -> dict[str, DataFrame]:
+        """Each output over all batches."""
+        return {name: self.spark.read.parquet(*self._paths(name, None))
+                for name in sorted({name for _, name, _, _ in self.rows})}

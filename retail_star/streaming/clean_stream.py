@@ -114,7 +114,7 @@ def process_batch(spark: SparkSession, log: BatchLog, batch: DataFrame, batch_id
     """One micro-batch. Each output is the batch's own contribution (its
     size follows the batch, not the stream so far); current results are
     aggregates over all committed contributions."""
-    state = log.snapshot()
+    state = log.snapshot_for(batch_id)
     if state.committed(batch_id):
         return
     seen = state.read_all("seen_keys", KEY_SCHEMA, before=batch_id)

@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.errors import PySparkException
 
+from retail_star.session import shared_dir
 from retail_star.sources.tables import INVOICE_LINES_SCHEMA
 from retail_star.streaming import clean_stream, landing
+from retail_star.streaming.batch_log import BatchLog
 
 T0 = dt.datetime(2023, 3, 1, 9, 0, 0)
 
@@ -93,3 +96,17 @@ def test_bad_date_on_surviving_stream_line_fails(spark):
                                             f"{out}/out", f"{out}/ck")
     with pytest.raises(PySparkException):
         query.awaitTermination()
+
+
+def test_batches_read_few_folders_however_many_came_before(spark):
+    root = f"{shared_dir(spark)}/tests/log-{uuid.uuid4().hex}"
+    for batch in range(8):
+        log = BatchLog(spark, root, generation=3)  # a new one each time, as after a restart
+        state = log.snapshot_for(batch)
+        assert not state.committed(batch)
+        assert len(state.rows) <= 3
+        seen = state.read_all("n", "id bigint", before=batch)
+        assert sorted(r["id"] for r in seen.collect()) == list(range(batch))
+        log.write(batch, {"n": spark.range(batch, batch + 1)})
+        assert log.snapshot_for(batch).committed(batch)  # a replay is skipped
+    assert sorted(r["id"] for r in log.snapshot().read_all("n", "id bigint").collect()) == list(range(8))
