@@ -2,8 +2,8 @@
 
 Vectors are scaled to length one and dealt into blocks. A block keeps one
 sorted array for each random projection. A query opens a window around its
-own value in every array and widens all of them together, step by step (one
-hash table serves every radius); a vector that lies in the windows of enough projections is
+own value in every array and widens all of them together, step by step (the
+same arrays serve every radius); a vector that lies in the windows of enough projections is
 verified by its exact cosine. A query is done with a block when its k-th best
 verified vector lies within the radius that the windows cover, or when the
 windows hold the whole block.
@@ -21,6 +21,7 @@ never match themselves.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,10 @@ PROJECTIONS = 64
 COLLISION_SHARE = 0.75
 #: Half a window's width over the radius it stands for.
 HALF_WIDTH = 1.5
-FIRST_RADIUS = 0.25
-WIDENING = 1.25
+FIRST_RADIUS = 0.5
+WIDENING = 1.5
+#: More than single precision can err in a cosine.
+ROUNDING = 1e-5
 BLOCK_ROWS = 8192
 #: Queries that visit a block together.
 BLOCK_QUERIES = 8192
@@ -41,45 +44,61 @@ FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 class Block:
-    """The sorted projection arrays of one block of vectors."""
+    """The sorted projection arrays of one block of vectors.
+
+    Beside each sorted array stands every vector's rank in it, so a window
+    (a run of ranks) is matched with all vectors by one comparison.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
         self.norms = np.sqrt((vectors * vectors).sum(axis=1))
+        units = vectors / self.norms[:, None]
+        self._units = units.astype(np.float32)
         self._axes = np.random.default_rng(7).standard_normal((vectors.shape[1], PROJECTIONS))
-        values = (vectors / self.norms[:, None] @ self._axes).T
-        self._order = np.argsort(values, axis=1, kind="stable").astype(np.int32)
-        self._sorted = np.take_along_axis(values, self._order, axis=1)
-
-    def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and cosines of the k nearest found, with all ties of the last."""
-        norm = math.sqrt((query * query).sum())
-        at = query / norm @ self._axes
-        hits = np.zeros(len(self.ids), np.uint8)
-        scores = np.full(len(self.ids), -np.inf)
-        verified = self.ids == query_id
-        low = high = np.array([np.searchsorted(s, x) for s, x in zip(self._sorted, at)])
-        radius = FIRST_RADIUS
-        while True:
-            half = HALF_WIDTH * radius
-            wider = [(np.searchsorted(s, x - half), np.searchsorted(s, x + half, "right"))
-                     for s, x in zip(self._sorted, at)]
-            for order, a, b, (c, d) in zip(self._order, low, high, wider):
-                hits[order[c:a]] += 1
-                hits[order[b:d]] += 1
-            low, high = np.array(wider).T
-            new = np.flatnonzero((hits >= COLLISION_SHARE * PROJECTIONS) & ~verified)
-            verified[new] = True
-            # Summed row by row, so that equal vectors get exactly equal scores.
-            scores[new] = (self.vectors[new] * query).sum(axis=1) / (self.norms[new] * norm)
-            whole = (high - low).min() == len(self.ids)
-            enough = len(scores) >= k
-            last = np.partition(scores, -k)[-k] if enough else -np.inf
-            if whole or math.sqrt(max(0.0, 2 - 2 * max(last, -1.0))) <= radius and last > -np.inf:
-                best = np.flatnonzero((scores >= last) & (scores > -np.inf))
-                best = best[np.lexsort((self.ids[best], -scores[best]))][:k]
-                return self.ids[best], scores[best]
-            radius *= WIDENING
+        values = (units @ self._axes).T
+        order = np.argsort(values, axis=1, kind="stable")
+        self._sorted = np.take_along_axis(values, order, axis=1)
+        self._ranks = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self._ranks, order, np.arange(len(ids), dtype=self._ranks.dtype)[None, :], axis=1)
+
+    def _windows(self, at: np.ndarray, half: float) -> tuple[np.ndarray, np.ndarray]:
+        """First rank and length of each query's window in each projection."""
+        low = [np.searchsorted(s, x - half) for s, x in zip(self._sorted, at.T)]
+        high = [np.searchsorted(s, x + half, "right") for s, x in zip(self._sorted, at.T)]
+        low, high = np.array(low, self._ranks.dtype).T, np.array(high, self._ranks.dtype).T
+        return low[:, :, None], (high - low)[:, :, None]
+
+    def _colliding(self, low: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """The vectors that lie in enough of a query's windows."""
+        inside = self._ranks - low < length  # ranks below the window wrap around
+        hits = inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
+        return np.flatnonzero(hits >= COLLISION_SHARE * PROJECTIONS)
+
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each query its id, and ids and cosines of the k nearest found,
+        nearest first and ties to smaller ids."""
+        norms = np.sqrt((queries * queries).sum(axis=1))
+        units = queries / norms[:, None]
+        at, units = units @ self._axes, units.astype(np.float32)
+        waiting, radius = np.arange(len(queries)), FIRST_RADIUS
+        while len(waiting):
+            later = []
+            for q, low, length in zip(waiting, *self._windows(at[waiting], HALF_WIDTH * radius)):
+                found = self._colliding(low, length)
+                scores = self._units.take(found, axis=0) @ units[q]
+                scores[self.ids[found] == query_ids[q]] = -np.inf
+                last = np.partition(scores, -k)[-k] if len(scores) >= k else -np.inf
+                within = last > -np.inf and math.sqrt(max(0.0, 2 - 2 * last)) <= radius
+                if not within and length.min() < len(self.ids):
+                    later.append(q)
+                    continue
+                best = found[(scores >= last - ROUNDING) & (scores > -np.inf)]
+                # Summed row by row, so that equal vectors get exactly equal scores.
+                exact = (self.vectors[best] * queries[q]).sum(axis=1) / (self.norms[best] * norms[q])
+                first = np.lexsort((self.ids[best], -exact))[:k]
+                yield query_ids[q], self.ids[best[first]], exact[first]
+            waiting, radius = np.array(later, int), radius * WIDENING
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -109,14 +128,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     right = queries.select(F.size("v").alias("width"), every(blocks).alias("block"), group.alias("part"), "vec_id", "v")
 
     def search(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        found = []
         if len(rows) and len(asked):
             rows = rows.sort_values("vec_id")
             held = Block(rows["vec_id"].to_numpy("int64"), np.stack(rows["v"].to_numpy()))
-            for query_id, query in zip(asked["vec_id"], asked["v"]):
-                ids, scores = held.nearest(query_id, np.asarray(query), k)
-                out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            found = list(held.nearest(asked["vec_id"].to_numpy("int64"), np.stack(asked["v"].to_numpy()), k))
+        if not found:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        query_ids, ids, scores = zip(*found)
+        return pd.DataFrame({"query_id": np.repeat(query_ids, [len(i) for i in ids]),
+                             "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
     found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(search, FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
