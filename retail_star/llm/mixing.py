@@ -25,10 +25,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_star.llm.text import let, words
+from retail_star.llm.text import chosen_by_hash, let, words
 from retail_star.session import materialize
 
-#: Labelled documents of each domain that the classifier is fitted to, at most.
+#: Labelled documents of each domain that the classifier is fitted to: about
+#: so many, chosen by a hash, or all if there are fewer.
 LABELLED_DOCUMENTS = 5000
 #: Hashed features: the first letters of words.
 FEATURES, STEM = 1 << 13, 6
@@ -80,11 +81,8 @@ def fit_classifier(labelled: DataFrame, most: int = LABELLED_DOCUMENTS) -> Domai
     if len(shares) < 2:
         return None
     domains = sorted(shares)
-    ids = None
-    for domain in domains:
-        own = known.where(F.col("domain") == domain).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        ids = own if ids is None else ids.unionByName(own)
-    sample = known.join(ids.distinct(), "doc_id", "left_semi")
+    share = F.create_map(*[F.lit(x) for domain in domains for x in (domain, most / shares[domain])])
+    sample = known.where(chosen_by_hash(share[F.col("domain")], "doc_id"))
     counts = np.zeros((len(domains), FEATURES))
     seen = (sample.select("domain", F.explode(F.array_distinct(_features(F.col("text")))).alias("feature"))
             .groupBy("domain", "feature").count().collect())

@@ -29,6 +29,14 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE + "+"), "")
 
 
+def chosen_by_hash(share: Column | float, *key: str) -> Column:
+    """Whether a hash of ``key`` puts a row into a sample of this share.
+
+    Unlike sorting and cutting off, this takes no rows through one task.
+    """
+    return F.pmod(F.xxhash64(*key), F.lit(1 << 30)) < share * float(1 << 30)
+
+
 def window_hashes(items: Column, size: int) -> Column:
     """64-bit hashes of all windows of ``size`` consecutive items, in order.
 

@@ -8,7 +8,7 @@ how accurate each one is and which ones only repeat each other, and turns
 their votes into posterior labels. A linear classifier is trained on those,
 and scores every whole text in Spark's own expressions.
 
-Only the fitting is bounded: it takes at most LABELLED_PER_CLASS labelled
+Only the fitting is bounded: it takes about LABELLED_PER_CLASS labelled
 documents of each class, chosen by a hash. Lexicon counts run in Spark.
 
 Defined results: a null or empty text has no votes and gets the score of a
@@ -26,7 +26,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_star.llm.text import let
+from retail_star.llm.text import chosen_by_hash, let
 from retail_star.session import materialize
 
 LABELLED_PER_CLASS = 6000
@@ -76,15 +76,18 @@ def voter_votes(text: Column, terms: list[str]) -> Column:
 
 
 def _training_rows(labelled: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` documents of each class (columns text, toxic), one of
-    each group of copies: texts count as copies if the smallest hash of
-    their word pairs agrees, as it does for most texts with small changes."""
+    """About ``most`` documents of each class (columns text, toxic), or all if
+    there are fewer, one of each group of copies: texts count as copies if the
+    smallest hash of their word pairs agrees, as it does for most texts with
+    small changes."""
     words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{M}]+")
     pairs = let(words, lambda w: F.array_min(F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1)))))
-    one = (labelled.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic", pairs.alias("key"))
-           .groupBy("key", "toxic").agg(F.min("doc_id").alias("doc_id")))
-    chosen = [one.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for c in (0, 1)]
-    ids = chosen[0].unionByName(chosen[1]).select("doc_id")
+    one = materialize(
+        labelled.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic", pairs.alias("key"))
+        .groupBy("key", "toxic").agg(F.min("doc_id").alias("doc_id")))
+    shares = {r["toxic"]: most / r["count"] for r in one.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, shares.get(1, 1.0)).otherwise(shares.get(0, 1.0))
+    ids = one.where(chosen_by_hash(share, "doc_id")).select("doc_id")
     return labelled.select("doc_id", "text", "toxic").join(ids, "doc_id", "left_semi").select("text", "toxic")
 
 
@@ -162,7 +165,7 @@ def fit_linear(votes: np.ndarray, chance: np.ndarray, ridge: float = 0.05, steps
 
 def fit_toxicity(labelled: DataFrame, most: int = LABELLED_PER_CLASS) -> ToxicityModel:
     """Fit terms, label model and classifier on documents with doc_id, text
-    and toxic (0 or 1), at most ``most`` of each class."""
+    and toxic (0 or 1), about ``most`` of each class."""
     rows = materialize(_training_rows(labelled, most))
     terms = mine_terms(rows)
     cast = rows.select(voter_votes(F.col("text"), terms).alias("votes"), "toxic").collect()
