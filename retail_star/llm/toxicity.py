@@ -75,20 +75,24 @@ def voter_votes(text: Column, terms: list[str]) -> Column:
     return F.concat(F.transform(hits, lambda h: (F.array_position(known, h) - 1).cast("int")), found)
 
 
-def _training_rows(labelled: DataFrame, most: int) -> DataFrame:
+def _training_rows(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """About ``most`` documents of each class (columns text, toxic), or all if
     there are fewer, one of each group of copies: texts count as copies if the
     smallest hash of their word pairs agrees, as it does for most texts with
-    small changes."""
+    small changes.
+
+    Texts stay where they are read: the labels meet one hash of each text, and
+    the chosen ids, some 2 * ``most`` numbers, are sent to all texts.
+    """
     words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{M}]+")
     pairs = let(words, lambda w: F.array_min(F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1)))))
-    one = materialize(
-        labelled.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic", pairs.alias("key"))
-        .groupBy("key", "toxic").agg(F.min("doc_id").alias("doc_id")))
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    one = materialize(docs.select("doc_id", pairs.alias("key")).join(known, "doc_id")
+                      .groupBy("key", "toxic").agg(F.min("doc_id").alias("doc_id")))
     shares = {r["toxic"]: most / r["count"] for r in one.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, shares.get(1, 1.0)).otherwise(shares.get(0, 1.0))
-    ids = one.where(chosen_by_hash(share, "doc_id")).select("doc_id")
-    return labelled.select("doc_id", "text", "toxic").join(ids, "doc_id", "left_semi").select("text", "toxic")
+    chosen = one.where(chosen_by_hash(share, "doc_id")).select("doc_id", "toxic").distinct()
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
 def mine_terms(rows: DataFrame) -> list[str]:
@@ -163,10 +167,10 @@ def fit_linear(votes: np.ndarray, chance: np.ndarray, ridge: float = 0.05, steps
     return weights
 
 
-def fit_toxicity(labelled: DataFrame, most: int = LABELLED_PER_CLASS) -> ToxicityModel:
-    """Fit terms, label model and classifier on documents with doc_id, text
-    and toxic (0 or 1), about ``most`` of each class."""
-    rows = materialize(_training_rows(labelled, most))
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_PER_CLASS) -> ToxicityModel:
+    """Fit terms, label model and classifier on documents (doc_id, text) with
+    labels (doc_id, toxic: 0 or 1), about ``most`` of each class."""
+    rows = materialize(_training_rows(docs, labels, most))
     terms = mine_terms(rows)
     cast = rows.select(voter_votes(F.col("text"), terms).alias("votes"), "toxic").collect()
     votes = np.zeros((len(cast), len(terms) + len(PATTERNS)))

@@ -56,10 +56,10 @@ def test_toxicity_learns_its_lexicon(spark):
             text[pick.randrange(60)] = pick.choice(["blorg", "zwick"]) + "".join(pick.choices("aeiou", k=2))
         rows.append((i, " ".join(text), toxic))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
-    model = fit_toxicity(docs.where("doc_id < 600"))
+    model = fit_toxicity(docs, docs.where("doc_id < 600"))
     scores = {r.doc_id: r.predicted for r in score_toxicity(docs.where("doc_id >= 600"), model).collect()}
     assert sum(scores[i] == t for i, _, t in rows[600:]) >= 0.97 * 300
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "zwickau " * 20000)], "doc_id bigint, text string")
     assert [r.predicted for r in score_toxicity(odd, model).orderBy("doc_id").collect()] == [0, 0, 1]
-    empty = fit_toxicity(docs.limit(0))
+    empty = fit_toxicity(docs, docs.limit(0))
     assert {r.predicted for r in score_toxicity(docs, empty).collect()} == {0}
