@@ -8,6 +8,10 @@ similarity. Texts that agree in a band of registers share a bucket, and in
 each bucket all links of a true Jaccard similarity of 0.8 or more are found
 that are needed to connect its members. Classes are the connected components.
 
+A passage that only one of two texts repeats lowers their weighted similarity, but
+not the true one. So every text also has bands in which all its shingles weigh
+the same; for a text that repeats nothing they are the weighted ones.
+
 Texts with the same shingles are one member. A bucket larger than CHUNK is
 searched in chunks; members that this leaves outside the bucket's largest
 class then meet all other chunks. So no link is lost to a bucket's size.
@@ -33,7 +37,7 @@ from retail_star.session import materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-#: Texts of similarity 0.8 share a bucket with chance 0.999.
+#: Texts of true similarity 0.8 share a bucket with chance 0.999, whatever they repeat.
 BANDS, ROWS = 24, 6
 #: Members of a bucket that are compared in one task.
 CHUNK = 1000
@@ -100,12 +104,18 @@ def signatures(shingles: list[np.ndarray], weights: list[np.ndarray], registers:
     return winner.reshape(-1, registers)
 
 
-def _bands(shingles: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
-    found = signatures(shingles, weights, BANDS * ROWS).reshape(-1, BANDS, ROWS)
+def _bands(shingles: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarray]:
+    """Bucket keys of each text: by equal weights, and by counts if any shingle repeats."""
+    repeating = [i for i, own in enumerate(counts) if own.max() > 1]
+    weights = [np.ones(len(own)) for own in counts] + [1 + np.log(counts[i]) for i in repeating]
+    found = signatures(shingles + [shingles[i] for i in repeating], weights, BANDS * ROWS).reshape(-1, BANDS, ROWS)
     hashes = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), found.shape[:2])
     for row in range(ROWS):
         hashes = _mix(hashes * _MULTIPLIER + found[:, :, row])
-    return hashes.view(np.int64)
+    keys = list(hashes.view(np.int64))
+    for i, weighted in zip(repeating, keys[len(shingles):]):
+        keys[i] = np.concatenate([keys[i], weighted])
+    return keys[:len(shingles)]
 
 
 def sketch(docs: DataFrame) -> DataFrame:
@@ -114,7 +124,7 @@ def sketch(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            ids, marks, sets, weights, size = [], [], [], [], 0
+            ids, marks, sets, repeats, size = [], [], [], [], 0
             for n, (doc, text) in enumerate(zip(batch["doc_id"], batch["text"]), 1):
                 all_shingles = shingle_hashes(text, hashes)
                 if len(all_shingles):
@@ -126,11 +136,11 @@ def sketch(docs: DataFrame) -> DataFrame:
                 ids.append(doc)
                 marks.append(f"{mark[0]:x}.{mark[1]:x}")
                 sets.append(own)
-                weights.append(1 + np.log(counts))
+                repeats.append(counts)
                 size += len(own)
                 if size > BATCH_SHINGLES or n == len(batch):
-                    yield pd.DataFrame({"doc_id": ids, "mark": marks, "buckets": list(_bands(sets, weights))})
-                    ids, marks, sets, weights, size = [], [], [], [], 0
+                    yield pd.DataFrame({"doc_id": ids, "mark": marks, "buckets": _bands(sets, repeats)})
+                    ids, marks, sets, repeats, size = [], [], [], [], 0
 
     return (docs.select("doc_id", "text").where("doc_id is not null and text is not null")
             .mapInPandas(run, "doc_id bigint, mark string, buckets array<bigint>"))
