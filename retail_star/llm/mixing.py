@@ -36,8 +36,6 @@ FEATURES, STEM = 1 << 13, 6
 #: A log-odds step of the classifier counts so much less with each further word.
 LENGTH_POWER = 0.5
 MAX_ROUNDS, TOLERANCE = 30, 1e-4
-#: The most copies of a document, however scarce its domain.
-MAX_RATE = 8.0
 #: Rates this near to a whole number are rounded to it; others by a hash.
 SNAP = 0.05
 
@@ -132,7 +130,7 @@ def rate_of(chances: Column, steps: list[list[float]]) -> Column:
         return F.lit(1.0)
     taken = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
     return F.aggregate(taken, F.lit(1.0), lambda rate, step: F.greatest(
-        F.lit(0.0), F.least(F.lit(MAX_RATE), rate - _dot(chances, step, len(steps[0])))))
+        F.lit(0.0), rate - _dot(chances, step, len(steps[0]))))
 
 
 def copies_of(rate: Column, *key: Column | str) -> Column:
