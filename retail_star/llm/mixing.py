@@ -36,7 +36,7 @@ FEATURES, STEM = 1 << 13, 6
 #: A log-odds step of the classifier counts so much less with each further word.
 LENGTH_POWER = 0.5
 MAX_ROUNDS, TOLERANCE = 30, 1e-4
-#: Rates this near to a whole number are rounded to it; others by a hash.
+#: A document whose rate is less than 1 by no more than this is never left out.
 SNAP = 0.05
 
 
@@ -134,10 +134,13 @@ def rate_of(chances: Column, steps: list[list[float]]) -> Column:
 
 
 def copies_of(rate: Column, *key: Column | str) -> Column:
-    """Whole copies of a document for its rate, on average the rate."""
+    """Whole copies of a document for its rate, on average the rate.
+
+    Only rates just under 1 always give a copy: they come from slight doubts
+    about a document's domain, which are no reason to drop it.
+    """
     chance = F.pmod(F.xxhash64(*key), F.lit(1 << 20)) / float(1 << 20)
-    return let(rate, lambda r: F.when(F.abs(r - F.round(r)) <= SNAP, F.round(r))
-               .otherwise(F.floor(r + chance)).cast("int"))
+    return let(rate, lambda r: F.when(r.between(1 - SNAP, 1), 1).otherwise(F.floor(r + chance)).cast("int"))
 
 
 def document_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float]) -> DataFrame:
