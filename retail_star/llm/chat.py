@@ -8,7 +8,8 @@ keeps the conversations that nothing continues, and only those are rendered.
 Defined results: a null role or text is a value of its own when compared, and
 renders as "unknown" or an empty text. Exactly repeated rows count once. Turns with the same
 number follow each other by role and text. Of conversations with the same
-turns, the one with the smallest conv_id stays. Extra columns are ignored.
+turns, the one with the smallest conv_id stays. Turns with a null conv_id are one
+conversation, whose conv_id stays null. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -41,8 +42,9 @@ def maximal_conversations(prefixes: DataFrame) -> DataFrame:
     key = ["place", "hash_a", "hash_b"]
     whole = prefixes.groupBy("conv_id").agg(F.max(F.struct(*key)).alias("last")).select("conv_id", "last.*")
     distinct = whole.groupBy(*key).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-    length = whole.select("conv_id", F.col("place").alias("turns"))
-    continued = prefixes.join(length, "conv_id").where("place < turns").select(*key).distinct()
+    length = whole.select(F.col("conv_id").alias("_conv_id"), F.col("place").alias("turns"))
+    continued = (prefixes.join(length, F.col("conv_id").eqNullSafe(F.col("_conv_id")))
+                 .where("place < turns").select(*key).distinct())
     return distinct.join(continued, key, "left_anti").select(
         "conv_id", F.col("place").alias("n_turns"), "copies")
 
@@ -50,9 +52,9 @@ def maximal_conversations(prefixes: DataFrame) -> DataFrame:
 def format_chats(conversations: DataFrame) -> DataFrame:
     """One rendered text per maximal conversation."""
     prefixes = materialize(turn_prefixes(conversations))
-    kept = maximal_conversations(prefixes)
+    kept = maximal_conversations(prefixes).withColumnRenamed("conv_id", "_conv_id")
     shown = F.concat(F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"),
                      F.coalesce("text", F.lit("")), F.lit("\n"))
-    texts = (prefixes.join(kept, "conv_id").groupBy("conv_id", "n_turns", "copies")
+    texts = (prefixes.join(kept, F.col("conv_id").eqNullSafe(F.col("_conv_id"))).groupBy("conv_id", "n_turns", "copies")
              .agg(F.array_sort(F.collect_list(F.struct("place", shown.alias("shown")))).alias("turns")))
     return texts.select("conv_id", "n_turns", "copies", F.array_join("turns.shown", "").alias("text"))

@@ -22,6 +22,16 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert format_chats(chats.limit(0)).count() == 0
 
 
+def test_turns_without_conversation_id_are_one_conversation(spark):
+    # Made-up chat turns.
+    turns = [(None, 0, "user", "hi"), (None, 1, "assistant", "hello"), (1, 0, "user", "hi"), (2, 0, "user", "bye")]
+    chats = spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string")
+    found = {r.conv_id: (r.n_turns, r.copies, r.text) for r in format_chats(chats).collect()}
+    assert found == {None: (2, 1, "<|user|>\nhi\n<|assistant|>\nhello\n"), 2: (1, 1, "<|user|>\nbye\n")}
+    copied = chats.unionByName(chats.where("conv_id is null").fillna({"conv_id": 7}))
+    assert {(r.conv_id, r.copies) for r in format_chats(copied).collect()} == {(7, 2), (2, 1)}
+
+
 def test_neighbours_against_all_pairs(spark):
     vectors = np.random.default_rng(5).standard_normal((600, 16))
     vectors[300:330] = vectors[0]  # ties
