@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.llm.chat import format_chats
@@ -11,12 +11,14 @@ from retail_star.llm.near_duplicates import duplicate_classes
 from retail_star.llm.neighbours import nearest_neighbours
 from retail_star.llm.packing import pack_documents
 from retail_star.llm.personal_data import BASE_KINDS, personal_data
+from retail_star.llm.phrases import mine_phrases
 from retail_star.llm.quality import quality_verdicts
+from retail_star.llm.secret_scan import BASE_KINDS as SECRET_KINDS, scan_secrets
 from retail_star.llm.sharding import shard_documents
 from retail_star.llm.text import read_table
 from retail_star.llm.token_files import read_token_files, shard_starts, write_token_files
 from retail_star.llm.toxicity import fit_toxicity, score_toxicity
-from retail_star.session import new_work_dir
+from retail_star.session import materialize, new_work_dir
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,15 +76,35 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_classes(read_table(spark, folder, "documents"))
 
 
+def _written(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
-    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
-        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     found = personal_data(read_table(spark, folder, "documents"))
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.select(
         "doc_id", *[F.size(F.col("base")[kind]).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS],
-        F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+        F.sha2(_written(base), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the secrets in every document; the digest covers
+    those that stand in the text itself."""
+    found = materialize(scan_secrets(read_table(spark, folder, "documents")))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[count(kind) for kind in SECRET_KINDS],
+        F.sha2(_written(F.filter("spans", lambda s: s["kind"].isin(*SECRET_KINDS))), 256).alias("base_sha256"),
+        _written(F.col("spans")).alias("spans"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two and three words of each language."""
+    return mine_phrases(read_table(spark, folder, "documents"))
 
 
 #: Shares of the tokens that a mixture takes from each language.
