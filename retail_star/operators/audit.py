@@ -16,7 +16,7 @@ from retail_star.config import FENCE_FACTOR, INVOICE_DATE_FORMAT, RETURN_PREFIX,
 from retail_star.functions.dates import try_parse_invoice_time
 from retail_star.functions.text import has_padding
 from retail_star.operators.cleaning import (
-    CLEAN_COLUMNS, has_positive_values, is_return, mark_duplicates, parse_invoice_date)
+    dated_lines, has_positive_values, is_return, mark_duplicates)
 from retail_star.operators.fences import FenceMethod, quartile_fence
 from retail_star.operators.normalize import is_internal_code, normal_stock_code
 from retail_star.session import materialize
@@ -58,9 +58,8 @@ def clean_from_labelled(labelled: DataFrame, date_format: str = INVOICE_DATE_FOR
     """The cleaning stage's output taken from labelled lines: the lines that
     pass every cleaning rule (kept or later removed as internal codes), with
     the invoice date parsed and checked. Equal to ``clean_lines`` on the same
-    input, and written likewise."""
-    passed = labelled.where(F.col("reason").isin("kept", "internal_code"))
-    return materialize(parse_invoice_date(passed, date_format).select(*CLEAN_COLUMNS))
+    input."""
+    return dated_lines(labelled.where(F.col("reason").isin("kept", "internal_code")), date_format)
 
 
 def reason_counts(labelled: DataFrame, by: list[str] | None = None) -> DataFrame:

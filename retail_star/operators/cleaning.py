@@ -143,6 +143,14 @@ def parse_invoice_date(df: DataFrame, fmt: str = INVOICE_DATE_FORMAT) -> DataFra
     return parsed.withColumn("invoice_date", checked).drop("_parsed")
 
 
+def dated_lines(lines: DataFrame, fmt: str = INVOICE_DATE_FORMAT) -> DataFrame:
+    """Written lines with their invoice date parsed. Every line's date is checked
+    here, whichever lines and columns later steps read: a pass over the date and the
+    columns that ``lines`` are filtered by fails on a missing or bad one."""
+    parse_invoice_date(lines, fmt).agg(F.max("invoice_date")).collect()
+    return lines.withColumn("invoice_date", try_parse_invoice_time("invoice_date", fmt)).select(*CLEAN_COLUMNS)
+
+
 def pre_fence_lines(canonical: DataFrame, prefix: str = RETURN_PREFIX) -> DataFrame:
     """Rules 1 to 4: one shuffle for the dedup, then narrow filters."""
     deduped = drop_exact_duplicates(canonical)
@@ -170,10 +178,7 @@ def clean_lines(raw: DataFrame, *, prefix: str = RETURN_PREFIX,
     parsed to ``timestamp_ntz``.
 
     The lines entering the fences are materialised once: both fences and the
-    final filter read them, and the dedup shuffle is not repeated. The result
-    is written too: that checks every surviving line's date here, whichever
-    lines and columns later steps read.
+    final filter read them, and the dedup shuffle is not repeated.
     """
     entering = materialize(pre_fence_lines(canonical_lines(raw), prefix).select(*CLEAN_COLUMNS))
-    kept = fence_lines(entering, factor, fence_method)
-    return materialize(parse_invoice_date(kept, date_format).select(*CLEAN_COLUMNS))
+    return dated_lines(fence_lines(entering, factor, fence_method), date_format)

@@ -69,16 +69,16 @@ def exact_quantiles(df: DataFrame, col: str, probs: tuple[float, ...]) -> list[f
 def quartiles(df: DataFrame, col: str, method: FenceMethod = "exact",
               accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """One row with ``q1`` and ``q3`` (doubles) of ``col`` over ``df``.
-    Nulls are ignored; no rows give nulls."""
+    Nulls are ignored; no rows give nulls. They are found once, here, so that
+    everything that uses them uses the same values, approximate ones too."""
     if method == "exact":
         q1, q3 = exact_quantiles(df, col, (0.25, 0.75))
-        q = df.sparkSession.range(1).select(
-            F.array(F.lit(q1).cast("double"), F.lit(q3).cast("double")).alias("_q"))
     elif method == "approx":
-        q = df.agg(F.percentile_approx(F.col(col).cast("double"), [0.25, 0.75], accuracy).alias("_q"))
+        found = F.percentile_approx(F.col(col).cast("double"), [0.25, 0.75], accuracy)
+        q1, q3 = df.agg(found).first()[0] or (None, None)
     else:
         raise ValueError(f"unknown fence method {method!r}")
-    return q.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    return df.sparkSession.range(1).select(F.lit(q1).cast("double").alias("q1"), F.lit(q3).cast("double").alias("q3"))
 
 
 def quartile_fence(df: DataFrame, col: str, factor: float, method: FenceMethod = "exact") -> DataFrame:

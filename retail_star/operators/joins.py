@@ -18,9 +18,11 @@ def lookup_key(lines: DataFrame, dim: DataFrame, natural: str, key: str, *,
                null_safe: bool = False) -> DataFrame:
     """Left-join ``dim``'s surrogate ``key`` onto ``lines`` by ``natural`` key.
 
-    ``null_safe`` makes a null natural key match the dimension's null row.
+    ``null_safe`` makes a null natural key match the dimension's null row. Of
+    several dimension rows with the same natural key, the smallest key counts, so
+    every line stays one line.
     """
-    right = dim.select(F.col(natural).alias("_nk"), F.col(key))
+    right = dim.groupBy(F.col(natural).alias("_nk")).agg(F.min(key).alias(key))
     left_key = F.col(natural)
     cond = left_key.eqNullSafe(F.col("_nk")) if null_safe else left_key == F.col("_nk")
     return lines.join(right, cond, "left").drop("_nk")

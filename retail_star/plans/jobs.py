@@ -200,6 +200,26 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, root: str,
     return batch_fact
 
 
+def publish_checked(spark: SparkSession, candidate: str, tables: dict[str, DataFrame], root: str,
+                    database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Publish a candidate version of the star only if its integrity checks find
+    nothing. Otherwise the star published before stays, for all readers.
+
+    Returns the checks with their violations and whether the candidate was published;
+    they are also added to the table of all candidates' checks under ``root``.
+    """
+    found = []
+
+    def sound(written: dict[str, DataFrame]) -> bool:
+        found.append(materialize(quality.star_integrity(written)))
+        return found[0].where("violations > 0").isEmpty()
+
+    published = bool(publish_tables(spark, tables, f"{root}/warehouse", database, accept=sound))
+    report = found[0].select(F.lit(candidate).alias("candidate"), "check_name", "violations", F.lit(published).alias("published"))
+    report.coalesce(1).write.mode("append").parquet(f"{root}/reports/candidate_checks")
+    return report
+
+
 def _adopt_warehouse(spark: SparkSession, folder: str, purpose: str) -> str:
     """A new root whose current star is the folder's tables, where they lie."""
     root = new_work_dir(spark, purpose)

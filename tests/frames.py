@@ -12,7 +12,7 @@ ABS_TOL = 1e-6
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None

@@ -7,7 +7,8 @@ import uuid
 import pytest
 from pyspark.errors import PySparkException
 
-from retail_star.plans.jobs import build_warehouse, merge_batch, published
+from retail_star.operators.joins import lookup_key
+from retail_star.plans.jobs import build_warehouse, merge_batch, publish_checked, published
 from retail_star.session import shared_dir
 from retail_star.sinks import publish
 from tests.rows import GOLDEN, raw_lines
@@ -89,3 +90,26 @@ def test_an_earlier_batch_merged_again_replaces_a_later_one(spark):
     assert [r["quantity"] for r in _fact(spark, db) if r["invoice_id"] == "3000"] == [7]
     merge_batch(spark, first, root, db)
     assert _fact(spark, db) == once
+
+
+def test_lookups_keep_one_row_per_line(spark):
+    dim = spark.createDataFrame([(5, None), (3, None), (9, "A"), (8, "A"), (1, "B")], "producto_key bigint, stock_code string")
+    lines = spark.createDataFrame([(1, None), (2, "A"), (3, "B"), (4, "C")], "line_no bigint, stock_code string")
+    found = {r.line_no: r.producto_key for r in lookup_key(lines, dim, "stock_code", "producto_key", null_safe=True).collect()}
+    assert found == {1: 3, 2: 8, 3: 1, 4: None}
+
+
+def test_a_damaged_candidate_is_never_visible(spark):
+    db, root = f"gate_{uuid.uuid4().hex[:8]}", _root(spark, "gate")
+    star = build_warehouse(spark, raw_lines(spark, GOLDEN), _root(spark, "base"), database=f"{db}_base").tables
+    damaged = {**star, "dim_cliente": star["dim_cliente"].limit(1)}
+    assert {r.published for r in publish_checked(spark, "damaged", damaged, root, db).collect()} == {False}
+    assert not spark.catalog.databaseExists(db)
+    first = publish_checked(spark, "good", star, root, db).collect()
+    assert {(r.violations, r.published) for r in first} == {(0, True)} and len(first) == 12
+    before = _fact(spark, db), publish.published_paths(spark, f"{root}/warehouse")
+    again = publish_checked(spark, "damaged again", damaged, root, db).collect()
+    assert {r.check_name: r.violations for r in again if r.violations} == {"orphan_cliente": sum(
+        r.cliente_key != damaged["dim_cliente"].first().cliente_key for r in before[0])}
+    assert (_fact(spark, db), publish.published_paths(spark, f"{root}/warehouse")) == before
+    assert spark.read.parquet(f"{root}/reports/candidate_checks").count() == 36
