@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,8 +14,9 @@ FACT_COLUMNS = (
 )
 
 
-def fact_ventas(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
-    """One fact row per feature line, repeated lines included.
+def fact_ventas(lines: DataFrame, dims: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+    """One fact row per feature line, repeated lines included. ``keep`` names other
+    columns of the lines to carry along.
 
     Region follows each line's own country, not the customer's first one.
     Null stock codes and countries find their dimension's null row.
@@ -26,4 +27,4 @@ def fact_ventas(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     out = lookup_key(out, dims["dim_fecha"], "date", "fecha_key")
     out = lookup_key(out, dims["dim_region"], "country", "region_key",
                      null_safe=True)
-    return out.select(*FACT_COLUMNS)
+    return out.select(*FACT_COLUMNS, *keep)

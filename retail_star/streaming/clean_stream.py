@@ -1,26 +1,23 @@
 """Streaming cleaning: raw lines to clean lines with whole-stream dedup, plus
 continuously updated daily revenue and first-seen customers.
 
-Each micro-batch (``foreachBatch``):
-
-1. turns missing-value tokens into nulls and keeps, among identical lines of
-   the batch, the one with the smallest line_no;
-2. drops lines whose content was seen in an earlier batch (the duplicate
-   memory: content digests of all first copies, kept as batch outputs);
-3. applies the row-level cleaning and normalising rules (no quantile
-   fences, which need the whole table) and parses the invoice date, failing
-   the query on a bad date of a surviving line;
-4. writes the survivors' contributions to daily revenue and to the
-   customer state, and the customers seen for the first time.
-
-Outputs go through :class:`BatchLog`, so a replayed batch changes nothing;
-current results aggregate the committed contributions.
-Lines arrive in landing order, so an earlier copy of a line is always seen
-no later than its re-deliveries.
+The stream applies the row-level cleaning and normalising rules (no quantile
+fences, which need the whole table) and parses the invoice date, failing the
+query on a bad date of a surviving line. Spark's state store remembers the
+content of every surviving line, so a copy is dropped however late it arrives; of
+copies in one micro-batch the smallest line_no stays. The rules look only at a
+line's content, so dropping copies after them gives the same lines as before them.
+
+Each micro-batch adds its new lines and their contributions to daily revenue and
+customers, so its writes follow its own size. Current results aggregate the
+contributions. Lines arrive in landing order, so an earlier copy of a line is
+always seen no later than its re-deliveries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,13 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retail_star.config import SOURCE_COLUMNS
 from retail_star.operators.cleaning import (
-    CLEAN_COLUMNS, canonical_lines, drop_exact_duplicates, exclude_returns, parse_invoice_date,
-    positive_values, require_customer)
+    CLEAN_COLUMNS, canonical_lines, exclude_returns, parse_invoice_date, positive_values, require_customer)
 from retail_star.operators.normalize import exclude_internal_codes, normalize_text
-from retail_star.session import materialize
-from retail_star.streaming.batch_log import BatchLog
-
-KEY_SCHEMA = T.StructType([T.StructField("_key", T.StringType())])
+from retail_star.streaming.outputs import add_batch, read_batches
 
 CLEAN_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()), T.StructField("invoice_id", T.StringType()),
@@ -62,14 +55,7 @@ CUSTOMER_STATE_SCHEMA = T.StructType([
 
 def content_key(columns=SOURCE_COLUMNS) -> Column:
     """A 256-bit digest of a line's source columns (nulls distinguished)."""
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
-
-
-def first_copies(batch: DataFrame) -> DataFrame:
-    """Canonical lines of a batch, one per content, the smallest line_no."""
-    canon = canonical_lines(batch).withColumn("_key", content_key())
-    keep = [c for c in canon.columns if c not in ("_key", "line_no")]
-    return drop_exact_duplicates(canon, ["_key"], keep=keep)
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
 
 
 def row_rules(lines: DataFrame) -> DataFrame:
@@ -110,62 +96,72 @@ def merge_customers(partials: DataFrame) -> DataFrame:
                          "f.first_invoice_date", "f.country", "lines")
 
 
-def process_batch(spark: SparkSession, log: BatchLog, batch: DataFrame, batch_id: int) -> None:
-    """One micro-batch. Each output is the batch's own contribution (its
-    size follows the batch, not the stream so far); current results are
-    aggregates over all committed contributions."""
-    state = log.snapshot_for(batch_id)
-    if state.committed(batch_id):
-        return
-    seen = state.read_all("seen_keys", KEY_SCHEMA, before=batch_id)
-    fresh = materialize(first_copies(batch).join(seen, "_key", "left_anti"))
-    clean = row_rules(fresh).select(*CLEAN_SCHEMA.fieldNames())
-    customers = customer_partials(clean)
-    known = state.read_all("customer_partials", CUSTOMER_STATE_SCHEMA, before=batch_id) \
-        .select("customer_id")
-    log.write(batch_id, {
-        "seen_keys": fresh.select("_key"),
-        "clean": clean,
-        "daily_partials": daily_partials(clean),
-        "customer_partials": customers,
-        "new_customers": customers.join(known, "customer_id", "left_anti"),
-    })
-
-
-def start_clean_stream(spark: SparkSession, raw_stream: DataFrame, out_root: str,
-                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def new_clean_lines(raw_stream: DataFrame) -> DataFrame:
+    """Clean lines whose content the stream hasn't had before, for update mode.
+
+    The state holds each content's first line and when it was first and last
+    seen. A micro-batch updates contents that arrive again too; they were first seen
+    earlier, so only those first seen now are new.
+    """
+    keyed = canonical_lines(raw_stream).withColumn("_key", content_key())
+    lines = row_rules(keyed).withColumn("_seen", F.current_timestamp())  # one value per micro-batch
+    first = lines.groupBy("_key").agg(
+        F.min_by(F.struct(*CLEAN_SCHEMA.fieldNames()), "line_no").alias("line"),
+        F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
+    return first.where("_first = _last").select("line.*")
+
+
+def add_clean_lines(lines: DataFrame, out_root: str, batch_id: int) -> DataFrame:
+    """Write a micro-batch's new lines and contributions; returns the lines."""
+    clean = add_batch(lines, out_root, "clean", batch_id)
+    add_batch(daily_partials(clean), out_root, "daily_partials", batch_id)
+    add_batch(customer_partials(clean), out_root, "customer_partials", batch_id)
+    return clean
+
+
+def start_batches(lines: DataFrame, run: Callable[[DataFrame, int], object], checkpoint: str,
+                  available_now: bool) -> StreamingQuery:
+    """Start a stream of updates that hands each micro-batch to ``run``."""
+    def once(batch: DataFrame, batch_id: int) -> None:
+        run(batch, batch_id)
+
+    writer = lines.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(once)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_clean_stream(raw_stream: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the streaming cleaning job writing under ``out_root``."""
-    log = BatchLog(spark, out_root)
-    writer = (raw_stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: process_batch(spark, log, df, batch_id)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_batches(new_clean_lines(raw_stream), lambda lines, batch_id: add_clean_lines(lines, out_root, batch_id),
+                         checkpoint, available_now)
 
 
 def clean_lines_of(spark: SparkSession, out_root: str) -> DataFrame:
-    """All clean lines the stream has committed, in the cleaning stage's columns."""
-    return BatchLog(spark, out_root).snapshot().read_all("clean", CLEAN_SCHEMA) \
-        .select(*CLEAN_COLUMNS)
+    """All clean lines of the stream so far, in the cleaning stage's columns."""
+    return read_batches(spark, out_root, "clean", CLEAN_SCHEMA, ["line_no"]).select(*CLEAN_COLUMNS)
 
 
 def daily_revenue_of(spark: SparkSession, out_root: str) -> DataFrame:
-    """Current daily revenue per (date, country) over all committed batches;
-    an invoice whose lines arrived in several batches counts once."""
-    partials = BatchLog(spark, out_root).snapshot().read_all("daily_partials", DAILY_STATE_SCHEMA)
-    per_invoice = partials.groupBy("date", "country", "invoice_id").agg(
+    """Current daily revenue per (date, country) over all micro-batches; an invoice
+    whose lines arrived in several of them counts once."""
+    key = ["date", "country", "invoice_id"]
+    per_invoice = read_batches(spark, out_root, "daily_partials", DAILY_STATE_SCHEMA, key).groupBy(*key).agg(
         F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
     return per_invoice.groupBy("date", "country").agg(
         F.sum("lines").alias("lines"), F.count("invoice_id").alias("invoices"),
         F.sum("revenue").alias("revenue"))
 
 
+def _customer_partials_of(spark: SparkSession, out_root: str) -> DataFrame:
+    return read_batches(spark, out_root, "customer_partials", CUSTOMER_STATE_SCHEMA, ["customer_id"])
+
+
 def customers_of(spark: SparkSession, out_root: str) -> DataFrame:
-    """Current first-seen customers over all committed batches."""
-    return merge_customers(BatchLog(spark, out_root).snapshot()
-                           .read_all("customer_partials", CUSTOMER_STATE_SCHEMA))
+    """Current first-seen customers over all micro-batches."""
+    return merge_customers(_customer_partials_of(spark, out_root))
 
 
 def new_customers_of(spark: SparkSession, out_root: str) -> DataFrame:
-    """Customers in the order they were detected: each batch's customers
-    that no earlier batch had."""
-    return BatchLog(spark, out_root).snapshot().read_all("new_customers", CUSTOMER_STATE_SCHEMA)
+    """Each customer as the micro-batch saw it that had it first, with ``batch``."""
+    found = _customer_partials_of(spark, out_root)
+    first = F.min_by(F.struct(*[c for c in found.columns if c != "customer_id"]), "batch").alias("_first")
+    return found.groupBy("customer_id").agg(first).select("customer_id", "_first.*")

@@ -11,9 +11,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from retail_star.session import shared_dir
-from retail_star.sources.tables import INVOICE_LINES_SCHEMA
-from retail_star.streaming import clean_stream, landing
-from retail_star.streaming.batch_log import BatchLog
+from retail_star.sources.tables import INVOICE_LINES_SCHEMA, STAR_SCHEMAS
+from retail_star.streaming import clean_stream, landing, star_stream
+from retail_star.streaming.outputs import add_batch, read_batches
 
 T0 = dt.datetime(2023, 3, 1, 9, 0, 0)
 
@@ -52,7 +52,7 @@ def stream_out(spark):
     folder = _landing(spark, files)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     stream = landing.read_landing_stream(spark, folder, 1)
-    clean_stream.start_clean_stream(spark, stream, f"{out}/out", f"{out}/ck").awaitTermination()
+    clean_stream.start_clean_stream(stream, f"{out}/out", f"{out}/ck").awaitTermination()
     late = landing.start_late_lines(landing.read_landing_stream(spark, folder, 1),
                                     f"{out}/late", f"{out}/ck_late")
     late.awaitTermination()
@@ -92,21 +92,59 @@ def test_bad_date_on_surviving_stream_line_fails(spark):
     files = [("f1.csv", [_line(1, "10", "A", 1, "not a date", 1.0, "7.0", "eire", T0, "f1.csv")])]
     folder = _landing(spark, files)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    query = clean_stream.start_clean_stream(spark, landing.read_landing_stream(spark, folder, 1),
+    query = clean_stream.start_clean_stream(landing.read_landing_stream(spark, folder, 1),
                                             f"{out}/out", f"{out}/ck")
     with pytest.raises(PySparkException):
         query.awaitTermination()
 
 
-def test_batches_read_few_folders_however_many_came_before(spark):
-    root = f"{shared_dir(spark)}/tests/log-{uuid.uuid4().hex}"
-    for batch in range(8):
-        log = BatchLog(spark, root, generation=3)  # a new one each time, as after a restart
-        state = log.snapshot_for(batch)
-        assert not state.committed(batch)
-        assert len(state.rows) <= 3
-        seen = state.read_all("n", "id bigint", before=batch)
-        assert sorted(r["id"] for r in seen.collect()) == list(range(batch))
-        log.write(batch, {"n": spark.range(batch, batch + 1)})
-        assert log.snapshot_for(batch).committed(batch)  # a replay is skipped
-    assert sorted(r["id"] for r in log.snapshot().read_all("n", "id bigint").collect()) == list(range(8))
+def test_a_micro_batch_run_again_counts_once(spark):
+    root = f"{shared_dir(spark)}/tests/again-{uuid.uuid4().hex}"
+    schema = spark.range(1).schema
+    assert read_batches(spark, root, "n", schema, ["id"]).collect() == []
+    add_batch(spark.range(3), root, "n", 0)
+    add_batch(spark.range(3, 5), root, "n", 1)  # stopped after a part of its rows
+    add_batch(spark.range(3, 8), root, "n", 1)
+    add_batch(spark.range(7, 9), root, "n", 2)
+    read = lambda **how: sorted(r["id"] for r in read_batches(spark, root, "n", schema, ["id"], **how).collect())
+    assert read() == [0, 1, 2, 3, 4, 5, 6, 7, 7, 8]
+    assert read(before=1) == [0, 1, 2]
+
+
+BASE_FACT = [("10", 1, 1, 1, 1, 1, 1.0, 1.0, 0.6, 0.4, 0.4, 1.0), ("9", 1, 1, 1, 1, 1, 1.0, 1.0, 0.6, 0.4, 0.4, 1.0),
+             (None, 1, 1, 1, 1, 1, 1.0, 1.0, 0.6, 0.4, 0.4, None)]
+
+
+@pytest.mark.parametrize("files_at_once", [1, 5])
+def test_star_does_not_depend_on_the_micro_batches(spark, files_at_once, monkeypatch):
+    day, other = "2023-03-01 08:00:00", "2023-03-02 08:00:00"
+    rows = [(1, "10", "a1", 2, day, 1.5, "7.0", "eire"), (2, "10", None, 1, day, 4.0, "7.0", None), (3, None, "a1", 1, day, 2.0, "8.0", "eire"),
+            (4, "10", "b1", 3, other, 1.0, "9.0", "france"), (5, "10", "a1", 2, day, 1.5, "7.0", "eire"), (6, "11", "b1", 1, other, 1.0, "7.0", "eire")]
+    files = [(f"f{n}.csv", [_line(n, *rest, T0 + dt.timedelta(days=n), f"f{n}.csv")]) for n, *rest in rows]
+    base = {name: spark.createDataFrame(data, STAR_SCHEMAS[name]) for name, data in {
+        "dim_producto": [(1, "A1", "OLD"), (4, None, "UNKNOWN")], "dim_cliente": [(1, "7.0", "Eire")],
+        "dim_fecha": [(1, dt.date(2023, 3, 1), 2023, 3, 1, 9, "Wednesday", "March")], "dim_region": [(1, "Eire")],
+        "fact_ventas": BASE_FACT}.items()}
+    stream = landing.read_landing_stream(spark, _landing(spark, files), files_at_once)
+    out = f"{shared_dir(spark)}/tests/star-{uuid.uuid4().hex}"
+    stopped = star_stream.add_batch
+
+    def stop_once(df, root, name, batch_id):  # after a first part of the first micro-batch is stored
+        if name == "invoice_totals" and not stops:
+            stops.append(name)
+            raise RuntimeError("stopped by the test")
+        return stopped(df, root, name, batch_id)
+
+    stops = []
+    monkeypatch.setattr(star_stream, "add_batch", stop_once)
+    start = lambda: star_stream.start_star_load(stream, base, f"{out}/out", f"{out}/ck").awaitTermination()
+    with pytest.raises(PySparkException):
+        start()
+    start()
+    star = star_stream.loaded_star(spark, base, f"{out}/out")
+    dims = {name: sorted(tuple(r)[:2] for r in star[name].collect()) for name, *_ in star_stream.DIMENSIONS}
+    assert dims == {"dim_producto": [(1, "A1"), (4, None), (8, "B1")], "dim_cliente": [(1, "7.0"), (4, "8.0"), (5, "9.0")],
+                    "dim_fecha": [(1, dt.date(2023, 3, 1)), (5, dt.date(2023, 3, 2))], "dim_region": [(1, "Eire"), (3, None), (5, "France")]}
+    facts = sorted((tuple(r)[:6] + (r.ticket_value,) for r in star["fact_ventas"].collect()), key=str)
+    assert facts == sorted([("10", 1, 1, 1, 1, 2, 10.0), ("10", 4, 1, 1, 3, 1, 10.0), ("10", 8, 5, 5, 5, 3, 10.0), (None, 1, 4, 1, 1, 1, None),
+                            ("11", 8, 1, 5, 1, 1, 1.0), ("9", 1, 1, 1, 1, 1, 1.0), (None, 1, 1, 1, 1, 1, None)], key=str)
