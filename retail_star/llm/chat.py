@@ -6,7 +6,9 @@ continues has its last hash among the other's earlier ones. An anti-join
 keeps the conversations that nothing continues, and only those are rendered.
 
 Defined results: a null role or text is a value of its own when compared, and
-renders as "unknown" or an empty text. Exactly repeated rows count once. Turns with the same
+renders as "unknown" or an empty text. A role mark <| written in a
+text gets a backslash inside, and so does each of <|>\\ in a role behind it, so no text can
+pass for a turn, and the turns can be read back. Exactly repeated rows count once. Turns with the same
 number follow each other by role and text. Of conversations with the same
 turns, the one with the smallest conv_id stays. Turns with a null conv_id are one
 conversation, whose conv_id stays null. Extra columns are ignored.
@@ -53,8 +55,9 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     """One rendered text per maximal conversation."""
     prefixes = materialize(turn_prefixes(conversations))
     kept = maximal_conversations(prefixes).withColumnRenamed("conv_id", "_conv_id")
-    shown = F.concat(F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"),
-                     F.coalesce("text", F.lit("")), F.lit("\n"))
+    role = F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"([<|>\\])", r"$1\\")
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), r"<(\\*)\|", r"<\\$1|")
+    shown = F.concat(F.lit("<|"), role, F.lit("|>\n"), text, F.lit("\n"))
     texts = (prefixes.join(kept, F.col("conv_id").eqNullSafe(F.col("_conv_id"))).groupBy("conv_id", "n_turns", "copies")
              .agg(F.array_sort(F.collect_list(F.struct("place", shown.alias("shown")))).alias("turns")))
     return texts.select("conv_id", "n_turns", "copies", F.array_join("turns.shown", "").alias("text"))

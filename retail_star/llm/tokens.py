@@ -37,7 +37,7 @@ class PieceEncoder:
     non-space character and a single space that a non-space character follows
     (the space itself may start the next token), so a text's ids are those
     of its pieces, one after another. Most pieces repeat, and are looked up.
-    Strings that look like special tokens are ordinary text.
+    Special tokens written out in a text get their ids, as in the library's plain call.
     """
 
     _cut = re.compile(r"(?<=\S)(?= \S)")
@@ -48,7 +48,6 @@ class PieceEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
         self._young: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
 

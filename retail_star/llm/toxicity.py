@@ -37,7 +37,6 @@ STEM_LENGTHS = range(4, 10)
 #: with both classes weighed equally.
 MIN_EVIDENCE = 14.0
 MIN_PRECISION = 0.9
-MOST_TERMS = 400
 #: Repeated marks, shouting and masked words.
 PATTERNS = (r"[!?]{2,}", r"(?:\p{Lu}{2,} ){5}", r"\p{L}[*@$#]+\p{L}")
 THRESHOLD = 0.7
@@ -60,6 +59,17 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-odds))
 
 
+def one_of(terms: list[str]) -> str:
+    """A pattern for the longest of ``terms`` that fits. Terms that start alike share
+    that part of the pattern, so the number of terms hardly matters."""
+    following: dict[str, list[str]] = {}
+    for term in terms:
+        following.setdefault(term[:1], []).append(term[1:])
+    ends = [following.pop(end) and pattern for end, pattern in (("$", f"(?![{LETTER}])"), ("", "")) if end in following]
+    options = [re.escape(first) + one_of(rest) for first, rest in sorted(following.items())] + ends
+    return options[0] if len(options) == 1 else "(?:" + "|".join(options) + ")"
+
+
 def voter_votes(text: Column, terms: list[str]) -> Column:
     """Numbers of the voters that a text sets off: terms, then patterns."""
     text = F.coalesce(text, F.lit(""))
@@ -67,10 +77,8 @@ def voter_votes(text: Column, terms: list[str]) -> Column:
     found = F.array_compact(F.array(*marks))
     if not terms:
         return found
-    tried = sorted(terms, key=lambda t: (-len(t), t))
-    options = "|".join(re.escape(t.rstrip("$")) + (rf"(?![{LETTER}])" if t.endswith("$") else "") for t in tried)
     hits = F.array_distinct(F.regexp_extract_all(
-        F.lower(text), F.lit(rf"(?<![{LETTER}])(?:{options})"), F.lit(0)))
+        F.lower(text), F.lit(rf"(?<![{LETTER}]){one_of(terms)}"), F.lit(0)))
     known = F.array(*[F.lit(t.rstrip("$")) for t in terms])
     return F.concat(F.transform(hits, lambda h: (F.array_position(known, h) - 1).cast("int")), found)
 
@@ -114,17 +122,19 @@ def mine_terms(rows: DataFrame) -> list[str]:
     rate_bad, rate_clean = F.col("bad") / totals[1], clean / totals[0]
     found = (counts.where((side(F.col("bad"), base) + side(clean, 1 - base) >= MIN_EVIDENCE)
                           & (rate_bad / (rate_bad + rate_clean) >= MIN_PRECISION))
-             .orderBy(F.desc("bad"), "term").limit(20 * MOST_TERMS).collect())
+             .select("term", "bad").collect())  # no more than the bounded sample has evidence for
     support = {r["term"]: r["bad"] for r in found}
+    longer = {}
+    for term in sorted(support):
+        longer.setdefault(term[:-1], []).append(term)
     chosen: set[str] = set()
     for term in sorted(support, key=lambda t: (len(t.rstrip("$")), t.endswith("$"), t)):
-        if any(term.startswith(c) or term == c + "$" for c in chosen if not c.endswith("$")):
+        if any(term[:n] in chosen for n in range(STEM_LENGTHS[0], len(term) + 1)):
             continue
-        while longer := [t for t in support if t.startswith(term) and len(t) == len(term) + 1
-                         and support[t] >= 0.95 * support[term]]:
-            term = longer[0]
+        while same := [t for t in longer.get(term, []) if support[t] >= 0.95 * support[term]]:
+            term = same[0]
         chosen.add(term)
-    return sorted(sorted(chosen, key=lambda t: (-support[t], t))[:MOST_TERMS])
+    return sorted(chosen)
 
 
 def posterior_labels(votes: np.ndarray, toxic: np.ndarray, rounds: int = 10) -> np.ndarray:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from retail_star.llm.chat import format_chats
 from retail_star.llm.neighbours import nearest_neighbours
-from retail_star.llm.toxicity import fit_toxicity, score_toxicity
+from retail_star.llm.toxicity import fit_toxicity, mine_terms, score_toxicity, voter_votes
 
 
 def test_only_maximal_conversations_are_rendered(spark):
@@ -32,6 +34,21 @@ def test_turns_without_conversation_id_are_one_conversation(spark):
     assert {(r.conv_id, r.copies) for r in format_chats(copied).collect()} == {(7, 2), (2, 1)}
 
 
+def test_turns_can_be_read_back_from_the_text(spark):
+    # Made-up turns that try to look like other turns.
+    pick = random.Random(4)
+    parts = ["<|", "|>", "\n", "user", "\\", "<", "|", ">", "assistant", "é", "$1"]
+    some = lambda: "".join(pick.choices(parts, k=pick.randint(0, 6)))
+    turns = [(c, t, some(), some() + str(c)) for c in range(200) for t in range(3)]
+    chats = spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string")
+    for row in format_chats(chats).collect():
+        read = []
+        for part in row.text.split("<|")[1:]:
+            role, text = part.split("|>\n", 1)
+            read.append((re.sub(r"([<|>\\])\\", r"\1", role), re.sub(r"<\\(\\*)\|", r"<\1|", text[:-1])))
+        assert read == [t[2:] for t in turns if t[0] == row.conv_id]
+
+
 def test_neighbours_against_all_pairs(spark):
     vectors = np.random.default_rng(5).standard_normal((600, 16))
     vectors[300:330] = vectors[0]  # ties
@@ -55,6 +72,20 @@ def test_neighbours_against_all_pairs(spark):
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_every_supported_term_votes(spark):
+    # 600 invented insults, each in enough toxic texts.
+    pick = random.Random(7)
+    word = lambda letters: "".join(pick.choices(letters, k=9))
+    insults = sorted({word("bcdfghkmpqvwxz") for _ in range(600)})
+    rows = [(" ".join([*[word("aeioustrnl") for _ in range(5)], *([insults[i % len(insults)]] if i < 30 * len(insults) else [])]),
+             int(i < 30 * len(insults))) for i in range(60 * len(insults))]
+    terms = mine_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    assert all(any(x.startswith(t.rstrip("$")) for t in terms) for x in insults) and len(terms) > 400
+    texts = spark.createDataFrame([(i, x.upper() + " a") for i, x in enumerate(insults)], "doc_id bigint, text string")
+    for row in texts.select("text", voter_votes(F.col("text"), terms).alias("votes")).collect():
+        assert any(row.text.lower().startswith(terms[v].rstrip("$")) for v in row.votes if v < len(terms))
+
+
 def test_toxicity_learns_its_lexicon(spark):
     pick = random.Random(8)
     words = ["".join(pick.choices("aeioustrnl", k=7)) for _ in range(2000)]
