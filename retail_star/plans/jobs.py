@@ -167,6 +167,18 @@ def batch_fingerprint(raw: DataFrame) -> str:
     return f"{row['n']}-{row['h']}".replace("-", "m").replace(".", "")
 
 
+def current_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The star last published under ``root``. Later versions don't change what it reads."""
+    return {name: read_table(spark, path, STAR_SCHEMAS[name])
+            for name, path in published_paths(spark, f"{root}/warehouse").items()}
+
+
+def merge_once(spark: SparkSession, raw_batch: DataFrame, root: str, database: str = DEFAULT_DATABASE) -> None:
+    """Merge a batch unless the star published under ``root`` has had it."""
+    if not has_merged(spark, f"{root}/warehouse", batch_fingerprint(raw_batch)):
+        merge_batch(spark, raw_batch, root, database)
+
+
 def merge_batch(spark: SparkSession, raw_batch: DataFrame, root: str,
                 database: str = DEFAULT_DATABASE) -> DataFrame:
     """Merge a batch of raw lines into the star last published under ``root``
@@ -180,8 +192,7 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, root: str,
     (at once, after a stop at any point or after other batches) adds none twice.
     """
     warehouse = f"{root}/warehouse"
-    current = {name: read_table(spark, path, STAR_SCHEMAS[name])
-               for name, path in published_paths(spark, warehouse).items()}
+    current = current_star(spark, root)
     lines = materialize(line_features(normalize_lines(clean_lines(raw_batch))))
     dims = {
         "dim_producto": dimensions.upsert_dim_producto(current["dim_producto"], lines),
@@ -220,7 +231,7 @@ def publish_checked(spark: SparkSession, candidate: str, tables: dict[str, DataF
     return report
 
 
-def _adopt_warehouse(spark: SparkSession, folder: str, purpose: str) -> str:
+def adopt_warehouse(spark: SparkSession, folder: str, purpose: str) -> str:
     """A new root whose current star is the folder's tables, where they lie."""
     root = new_work_dir(spark, purpose)
     record_run(spark, f"{root}/warehouse", uuid.uuid4().hex,
@@ -231,14 +242,14 @@ def _adopt_warehouse(spark: SparkSession, folder: str, purpose: str) -> str:
 def warehouse_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the folder's raw lines, as a new batch, into its published star."""
     return merge_batch(spark, read_invoice_lines(spark, folder),
-                       _adopt_warehouse(spark, folder, "merge"),
+                       adopt_warehouse(spark, folder, "merge"),
                        database=f"retail_merge_{uuid.uuid4().hex[:12]}")
 
 
 def warehouse_merge_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """The published fact after merging the folder's raw lines twice, the
     second time into what the first merge published: equal to merging once."""
-    root = _adopt_warehouse(spark, folder, "merge-rerun")
+    root = adopt_warehouse(spark, folder, "merge-rerun")
     database = f"retail_rerun_{uuid.uuid4().hex[:12]}"
     for _ in range(2):
         merge_batch(spark, read_invoice_lines(spark, folder), root, database)

@@ -10,7 +10,7 @@ import pytest
 from tests.conftest import duck_views
 from tests.frames import assert_same_rows
 
-MODULES = ["stages", "reports", "kpis", "jobs", "customers", "baskets"]
+MODULES = ["stages", "reports", "kpis", "jobs", "customers", "baskets", "maintenance"]
 
 
 def _cases():
