@@ -38,7 +38,7 @@ OVERLAP = 2
 #: One pair of words in so many ends a chunk.
 CUT_EVERY = 24
 #: Bytes of text that are looked at together.
-BLOCK = 12 << 20
+BLOCK = 8 << 20
 #: Bits of the filter of frequent pairs (8 MB), however large the corpus is.
 FILTER_BITS = 1 << 26
 
