@@ -21,7 +21,7 @@ from retail_star.operators.fact import fact_ventas
 from retail_star.operators.features import line_features
 from retail_star.operators.normalize import normalize_lines
 from retail_star.plans.stages import features, star_from_features
-from retail_star.session import materialize, new_work_dir, shared_dir
+from retail_star.session import materialize, new_work_dir, shared_dir, side_by_side
 from retail_star.sinks import csv_export, sql_dump
 from retail_star.sinks.copy import copy_database
 from retail_star.sinks.publish import (
@@ -194,13 +194,12 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, root: str,
     warehouse = f"{root}/warehouse"
     current = current_star(spark, root)
     lines = materialize(line_features(normalize_lines(clean_lines(raw_batch))))
-    dims = {
-        "dim_producto": dimensions.upsert_dim_producto(current["dim_producto"], lines),
-        "dim_cliente": dimensions.upsert_dim_cliente(current["dim_cliente"], lines),
-        "dim_fecha": dimensions.extend_dim_fecha(current["dim_fecha"], lines),
-        "dim_region": dimensions.upsert_dim_region(current["dim_region"], lines),
-    }
-    dims = {name: materialize(df) for name, df in dims.items()}
+    dims = side_by_side({
+        "dim_producto": lambda: materialize(dimensions.upsert_dim_producto(current["dim_producto"], lines)),
+        "dim_cliente": lambda: materialize(dimensions.upsert_dim_cliente(current["dim_cliente"], lines)),
+        "dim_fecha": lambda: materialize(dimensions.extend_dim_fecha(current["dim_fecha"], lines)),
+        "dim_region": lambda: materialize(dimensions.upsert_dim_region(current["dim_region"], lines)),
+    })
     batch_fact = materialize(fact_ventas(lines, dims))
     batch = batch_fingerprint(raw_batch)
     named = batch_fact.where(F.col("invoice_id").isNotNull())

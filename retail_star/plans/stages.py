@@ -13,7 +13,7 @@ from retail_star.operators.features import line_features
 from retail_star.operators.fences import FenceMethod
 from retail_star.operators.measures import ratio
 from retail_star.operators.normalize import normalize_lines
-from retail_star.session import materialize
+from retail_star.session import materialize, side_by_side
 from retail_star.sources.tables import read_invoice_lines
 
 
@@ -34,13 +34,12 @@ def features(spark: SparkSession, folder: str, margin: float = GROSS_MARGIN) ->
 def star_from_features(lines: DataFrame) -> dict[str, DataFrame]:
     """The five star tables built from feature lines. Each dimension is
     written once; the fact joins, and publishing copies, what was written."""
-    dims = {
-        "dim_producto": dimensions.dim_producto(lines),
-        "dim_cliente": dimensions.dim_cliente(lines),
-        "dim_fecha": dimensions.dim_fecha(lines),
-        "dim_region": dimensions.dim_region(lines),
-    }
-    dims = {name: materialize(dim) for name, dim in dims.items()}
+    dims = side_by_side({
+        "dim_producto": lambda: materialize(dimensions.dim_producto(lines)),
+        "dim_cliente": lambda: materialize(dimensions.dim_cliente(lines)),
+        "dim_fecha": lambda: materialize(dimensions.dim_fecha(lines)),
+        "dim_region": lambda: materialize(dimensions.dim_region(lines)),
+    })
     return {**dims, "fact_ventas": fact_ventas(lines, dims)}
 
 

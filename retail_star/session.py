@@ -11,9 +11,15 @@ recomputation.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -50,6 +56,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def side_by_side(jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Results of independent Spark jobs, started together: while one waits for its last
+    tasks or for the driver, others use the executors."""
+    session = SparkSession.active()
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        started = {name: pool.submit(inheritable_thread_target(session)(job)) for name, job in jobs.items()}
+        return {name: job.result() for name, job in started.items()}
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/retail_star/{purpose}-{uuid.uuid4().hex}"
