@@ -3,8 +3,7 @@
 Exact quartiles interpolate linearly between order statistics (rank
 p * (n - 1) from 0). They are computed from value counts: a distributed
 ``groupBy(value).count()`` with map-side combine, then a running count over
-the distinct values in value order (one window when there are few distinct
-values, range partitions with offsets when there are many), from which the
+the distinct values in value order (range partitions with offsets), from which the
 two order statistics around each rank are picked; only those few values
 reach the driver. No task ever holds more than a bounded share of the
 distinct values. Approximate quartiles
