@@ -2,15 +2,14 @@
 
 Vectors are scaled to length one and dealt into blocks. A block keeps one
 sorted array for each random projection. A query opens a window around its
-own value in every array and widens all of them together, step by step (the
-same arrays serve every radius); a vector that lies in the windows of enough projections is
-verified by its exact cosine. A query is done with a block when its k-th best
-verified vector lies within the radius that the windows cover, or when the
-windows hold the whole block.
+own value in every array and widens all of them together (the same arrays serve
+every width). Vectors that lie in the windows of enough projections are verified
+by their exact cosine; the others are never compared with the query.
 
-A vector within that radius is in a window with chance 0.87 (a normal value
-within 1.5 deviations), so it misses the threshold of three quarters of 64
-projections about once in a hundred times.
+The windows widen until about a fifth of the block is verified. The nearer a vector,
+the narrower the windows in which it collides often enough, so the nearest come
+first. A sample of the block tells at which width a fifth collides, which saves
+counting at every narrower width.
 
 Defined results: vectors that are null, zero, or hold null or non-finite
 components take no part; vectors of other lengths than the query's are no
@@ -28,12 +27,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PROJECTIONS = 64
-COLLISION_SHARE = 0.75
-#: Half a window's width over the radius it stands for.
-HALF_WIDTH = 1.5
-FIRST_RADIUS = 0.5
-WIDENING = 1.5
+#: At most 255, so that a count of collisions fits in a byte.
+PROJECTIONS = 240
+#: Share of the projections in whose windows a vector must lie to be verified.
+COLLISION_SHARE = 0.6
+#: Share of a block at which its windows stop widening.
+VERIFIED_SHARE = 0.2
+SAMPLE = 256
+WIDENING = 1.25
 #: More than single precision can err in a cosine.
 ROUNDING = 1e-5
 BLOCK_ROWS = 8192
@@ -52,6 +53,7 @@ class Block:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
+        self.verified = 0  # vectors compared with queries so far
         self.norms = np.sqrt((vectors * vectors).sum(axis=1))
         units = vectors / self.norms[:, None]
         self._units = units.astype(np.float32)
@@ -61,8 +63,16 @@ class Block:
         self._sorted = np.take_along_axis(values, order, axis=1)
         self._ranks = np.empty(order.shape, np.min_scalar_type(len(ids)))
         np.put_along_axis(self._ranks, order, np.arange(len(ids), dtype=self._ranks.dtype)[None, :], axis=1)
+        self._sample = values[:, ::-(-len(ids) // SAMPLE)].T.astype(np.float32)
 
-    def _windows(self, at: np.ndarray, half: float) -> tuple[np.ndarray, np.ndarray]:
+    def _first_width(self, at: np.ndarray) -> float:
+        """Half the width of the windows in which enough of the sample collides."""
+        needed = math.ceil(COLLISION_SHARE * PROJECTIONS) - 1
+        collides_from = np.partition(np.abs(self._sample - at.astype(np.float32)), needed, axis=1)[:, needed]
+        last = int(VERIFIED_SHARE * (len(collides_from) - 1))
+        return float(np.partition(collides_from, last)[last])
+
+    def _windows(self, at: np.ndarray, half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First rank and length of each query's window in each projection."""
         low = [np.searchsorted(s, x - half) for s, x in zip(self._sorted, at.T)]
         high = [np.searchsorted(s, x + half, "right") for s, x in zip(self._sorted, at.T)]
@@ -81,24 +91,26 @@ class Block:
         norms = np.sqrt((queries * queries).sum(axis=1))
         units = queries / norms[:, None]
         at, units = units @ self._axes, units.astype(np.float32)
-        waiting, radius = np.arange(len(queries)), FIRST_RADIUS
+        half = np.array([self._first_width(x) for x in at]) + ROUNDING
+        waiting, enough = np.arange(len(queries)), min(k + 1, len(self.ids))
         while len(waiting):
             later = []
-            for q, low, length in zip(waiting, *self._windows(at[waiting], HALF_WIDTH * radius)):
+            for q, low, length in zip(waiting, *self._windows(at[waiting], half[waiting])):
                 found = self._colliding(low, length)
+                if len(found) < enough:
+                    later.append(q)
+                    continue
+                self.verified += len(found)
                 scores = self._units.take(found, axis=0) @ units[q]
                 scores[self.ids[found] == query_ids[q]] = -np.inf
                 last = np.partition(scores, -k)[-k] if len(scores) >= k else -np.inf
-                within = last > -np.inf and math.sqrt(max(0.0, 2 - 2 * last)) <= radius
-                if not within and length.min() < len(self.ids):
-                    later.append(q)
-                    continue
                 best = found[(scores >= last - ROUNDING) & (scores > -np.inf)]
                 # Summed row by row, so that equal vectors get exactly equal scores.
                 exact = (self.vectors[best] * queries[q]).sum(axis=1) / (self.norms[best] * norms[q])
                 first = np.lexsort((self.ids[best], -exact))[:k]
                 yield query_ids[q], self.ids[best[first]], exact[first]
-            waiting, radius = np.array(later, int), radius * WIDENING
+            waiting = np.array(later, int)
+            half[waiting] *= WIDENING
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

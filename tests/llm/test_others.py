@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from retail_star.llm.chat import format_chats
-from retail_star.llm.neighbours import nearest_neighbours
+from retail_star.llm.neighbours import Block, nearest_neighbours
 from retail_star.llm.toxicity import fit_toxicity, mine_terms, score_toxicity, voter_votes
 
 
@@ -104,3 +104,16 @@ def test_toxicity_learns_its_lexicon(spark):
     assert [r.predicted for r in score_toxicity(odd, model).orderBy("doc_id").collect()] == [0, 0, 1]
     empty = fit_toxicity(docs, docs.limit(0))
     assert {r.predicted for r in score_toxicity(docs, empty).collect()} == {0}
+
+
+def test_only_colliding_vectors_are_verified(spark, sf_mid):
+    table = spark.read.parquet(f"{sf_mid}/embeddings.parquet").where("embedding is not null").toPandas()
+    ids, vectors = table["vec_id"].to_numpy(), np.stack(table["embedding"]).astype(float)
+    asked = ids % 10 == 0
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    block, hits = Block(ids, vectors), 0
+    for query, own, _ in block.nearest(ids[asked], vectors[asked], 5):
+        cosine = np.where(ids == query, -2, unit @ unit[ids == query][0])
+        hits += len(set(ids[np.argsort(-cosine)[:5]]) & set(own))
+    assert hits >= 0.9 * 5 * asked.sum()
+    assert block.verified <= len(ids) * asked.sum() / 3
