@@ -25,13 +25,15 @@ from retail_star.session import materialize, new_work_dir, shared_dir, side_by_s
 from retail_star.sinks import csv_export, sql_dump
 from retail_star.sinks.copy import copy_database
 from retail_star.sinks.publish import (
-    ensure_database, has_merged, publish_tables, published_paths, published_row_counts, quote_ident,
+    PART, ensure_database, has_merged, part_in, publish_tables, published_paths, published_row_counts, quote_ident,
     record_run, register_parquet_table)
 from retail_star.sources.tables import (
     STAR_SCHEMAS, WAREHOUSE_PREFIX, read_invoice_lines, read_table, read_warehouse,
     table_path)
 
 DEFAULT_DATABASE = "retail_dw"
+#: Sale dates in one part of the fact, about a month.
+DATES_PER_PART = 30
 
 
 @dataclass
@@ -184,6 +186,10 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, root: str,
     """Merge a batch of raw lines into the star last published under ``root``
     and publish the result there. Returns the batch's fact rows.
 
+    The fact is kept in parts by sale date. Only parts that gain or lose rows are
+    written; the others stay where they are, so a merge costs what its batch touches. A
+    fact that was published whole is split by its first merge.
+
     Dimensions are extended (existing keys and attributes kept); the batch's
     fact rows replace the current fact rows of the same invoices, and all
     other rows stay. Rows without an invoice id replace nothing: they are
@@ -204,9 +210,21 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, root: str,
     batch = batch_fingerprint(raw_batch)
     named = batch_fact.where(F.col("invoice_id").isNotNull())
     added = named if has_merged(spark, warehouse, batch) else batch_fact
-    kept = current["fact_ventas"].join(named.select("invoice_id").distinct(), "invoice_id", "left_anti")
-    merged = kept.select(*batch_fact.columns).unionByName(added)
-    publish_tables(spark, {**dims, "fact_ventas": merged}, warehouse, database, batch=batch)
+    replaced = named.select("invoice_id").distinct()
+    part = F.coalesce(F.floor(F.col("fecha_key") / DATES_PER_PART), F.lit(-1)).alias(PART)
+    losing = current["fact_ventas"].join(replaced, "invoice_id", "left_semi")
+    touched = {row[0] for row in batch_fact.select(part).union(losing.select(part)).distinct().collect()}
+    folders = published_paths(spark, warehouse)["fact_ventas"]
+    rewritten = [folder for folder in folders if touched and part_in(folder) in touched | {None}]
+    tables = dict(dims)
+    if touched:
+        fact = added
+        if rewritten:
+            staying = read_table(spark, rewritten, STAR_SCHEMAS["fact_ventas"]).join(replaced, "invoice_id", "left_anti")
+            fact = staying.select(*batch_fact.columns).unionByName(added)
+        tables["fact_ventas"] = fact.select("*", part)
+    publish_tables(spark, tables, warehouse, database, batch=batch,
+                   kept={"fact_ventas": [folder for folder in folders if folder not in rewritten]})
     return batch_fact
 
 
@@ -234,7 +252,7 @@ def adopt_warehouse(spark: SparkSession, folder: str, purpose: str) -> str:
     """A new root whose current star is the folder's tables, where they lie."""
     root = new_work_dir(spark, purpose)
     record_run(spark, f"{root}/warehouse", uuid.uuid4().hex,
-               {name: table_path(folder, WAREHOUSE_PREFIX + name) for name in STAR_TABLES})
+               {name: [table_path(folder, WAREHOUSE_PREFIX + name)] for name in STAR_TABLES})
     return root
 
 

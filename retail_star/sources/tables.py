@@ -76,10 +76,10 @@ STAR_SCHEMAS: dict[str, T.StructType] = {
 WAREHOUSE_PREFIX = "dw_"
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a parquet table, check it has the declared columns and project
+def read_table(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read a parquet table from one folder or several, check it has the declared columns and project
     them in declared order and type. Extra columns are pruned at the scan."""
-    df = spark.read.parquet(path)
+    df = spark.read.load(path, format="parquet")
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from retail_star.operators.joins import lookup_key
+from retail_star.plans import jobs
 from retail_star.plans.jobs import build_warehouse, merge_batch, publish_checked, published
 from retail_star.session import shared_dir
 from retail_star.sinks import publish
@@ -113,3 +114,22 @@ def test_a_damaged_candidate_is_never_visible(spark):
         r.cliente_key != damaged["dim_cliente"].first().cliente_key for r in before[0])}
     assert (_fact(spark, db), publish.published_paths(spark, f"{root}/warehouse")) == before
     assert spark.read.parquet(f"{root}/reports/candidate_checks").count() == 36
+
+
+def test_a_merge_writes_only_the_parts_it_touches(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "DATES_PER_PART", 1)
+    db, root = f"parts_{uuid.uuid4().hex[:8]}", _root(spark, "parts")
+    build_warehouse(spark, raw_lines(spark, GOLDEN), root, database=db)
+    line = lambda invoice, month, quantity: (invoice, "Z8", "THING", quantity, f"2010-{month:02d}-01 09:00:00", 1.5, "500.0", "Spain")
+    folders = lambda: set(publish.published_paths(spark, f"{root}/warehouse")["fact_ventas"])
+    merge_batch(spark, raw_lines(spark, [line("3000", 6, 1), line("3001", 7, 2)]), root, db)
+    before, rows = folders(), _fact(spark, db)
+    assert len(before) == 6 and len(rows) == 9
+    # The invoice moves to a new date: its old part loses a row, a new one gains it.
+    merge_batch(spark, raw_lines(spark, [line("3001", 8, 5)]), root, db)
+    assert len(before - folders()) == 1 and len(folders() - before) == 1
+    assert [(r.invoice_id, r.quantity) for r in _fact(spark, db) if r not in rows] == [("3001", 5)]
+    assert len(_fact(spark, db)) == 9
+    stays = folders()
+    merge_batch(spark, raw_lines(spark, []), root, db)
+    assert folders() == stays and len(_fact(spark, db)) == 9
