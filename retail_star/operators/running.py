@@ -45,19 +45,21 @@ def sort_once(df: DataFrame, order: Sequence[Column | str], keep: Sequence[str]
     return materialize(rows).withColumn("_part", F.shiftright("_row", _POSITION_BITS))
 
 
-def running_in_groups(rows: DataFrame, keys: Sequence[str], exclusive: bool = False,
+def running_in_groups(rows: DataFrame, keys: Sequence[str], exclusive: bool = False, backward: bool = False,
                       **values: tuple[Callable, Column, Callable]) -> DataFrame:
     """Add running values over the rows of each group, in the order of
-    :func:`sort_once`, up to this row or (``exclusive``) the one before.
+    :func:`sort_once`, up to this row or (``exclusive``) the one before. ``backward``
+    runs from the last row of a group to the first.
 
     A value is (aggregate, column, how an earlier result and a later one are put
     together). Each partition runs by itself; what a group had in earlier
     partitions is joined in, which concerns the few groups that lie in several.
     ``keys`` must not be null, and lead the order.
     """
-    inside = (Window.partitionBy("_part", *keys).orderBy("_row")
+    order = F.desc if backward else F.asc
+    inside = (Window.partitionBy("_part", *keys).orderBy(order("_row"))
               .rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow))
-    earlier = Window.partitionBy(*keys).orderBy("_part")
+    earlier = Window.partitionBy(*keys).orderBy(order("_part"))
     totals = rows.groupBy("_part", *keys).agg(*[f(x).alias(name) for name, (f, x, _) in values.items()])
     carried = totals.select(
         "_part", *keys, F.lag(F.lit(True)).over(earlier).alias("_carried"),
@@ -80,3 +82,8 @@ def latest(value: Column) -> tuple[Callable, Column, Callable]:
 def total(value: Column) -> tuple[Callable, Column, Callable]:
     """The sum of ``value``, for :func:`running_in_groups`."""
     return F.sum, value, lambda earlier, later: F.coalesce(earlier, F.lit(0)) + F.coalesce(later, F.lit(0))
+
+
+def smallest(value: Column) -> tuple[Callable, Column, Callable]:
+    """The smallest ``value``, for :func:`running_in_groups`."""
+    return F.min, value, F.least

@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_star.operators.cleaning import canonical_lines
+from retail_star.functions.dates import try_parse_invoice_time
+from retail_star.operators.cleaning import CLEAN_COLUMNS, canonical_lines, dated_lines, fence_lines, pre_fence_lines
 from retail_star.operators.history import customer_periods
-from retail_star.operators.returns import match_returns, return_lines
+from retail_star.operators.normalize import normalize_lines
+from retail_star.operators.returns import match_returns, return_lines, take_back
 from retail_star.plans.stages import normalized
-from retail_star.session import materialize
+from retail_star.session import materialize, new_work_dir
 from retail_star.sources.tables import read_invoice_lines, read_warehouse_table
 
 
@@ -19,6 +21,34 @@ def return_sale_matching(spark: SparkSession, folder: str) -> DataFrame:
     return match_returns(return_lines(canonical_lines(read_invoice_lines(spark, folder))), normalized(spark, folder))
 
 
+def write_net_sales(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Write clean sale lines less the units that came back to ``root/net_sales``, and
+    returned units that no sale explains to ``root/returns_without_sale``.
+
+    Unusually large sales take part in the matching, so a cancelled giant order absorbs
+    its own return, although cleaning leaves such lines out of the result.
+    """
+    canonical = canonical_lines(raw)
+    entering = materialize(pre_fence_lines(canonical).select(*CLEAN_COLUMNS))
+    timed = entering.withColumn("invoice_date", try_parse_invoice_time("invoice_date")).where("invoice_date is not null")
+    returns = materialize(return_lines(canonical))
+    units = materialize(take_back(returns, normalize_lines(timed)))
+    taken = units.where("not is_return and units > 0").select("line_no", F.col("units").alias("returned_units"))
+    lines = normalize_lines(dated_lines(fence_lines(entering))).join(taken, "line_no", "left").fillna(0, ["returned_units"])
+    net = F.col("quantity") - F.col("returned_units")
+    lines.select("line_no", "invoice_id", "customer_id", "stock_code", "quantity", "returned_units", net.alias("net_quantity"),
+                 (net * F.col("unit_price")).alias("net_revenue")).write.mode("errorifexists").parquet(f"{root}/net_sales")
+    unexplained = returns.join(units.where("is_return and units > 0").select("line_no", "units"), "line_no")
+    unexplained.select("line_no", "invoice_id", "customer_id", "stock_code", F.col("invoice_date").alias("returned_at"), "units") \
+        .write.mode("errorifexists").parquet(f"{root}/returns_without_sale")
+    return spark.read.parquet(f"{root}/net_sales")
+
+
+def net_sales_after_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale lines with the units that customers kept."""
+    return write_net_sales(spark, read_invoice_lines(spark, folder), new_work_dir(spark, "net_sales"))
+
+
 def dim_cliente_history(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which each customer bought from one country."""
     return customer_periods(normalized(spark, folder))

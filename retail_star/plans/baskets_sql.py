@@ -50,3 +50,27 @@ FROM pairs p, n JOIN support x ON x.producto_key = p.producto_key JOIN support y
 LEFT JOIN dw_dim_producto d ON d.producto_key = p.producto_key
 LEFT JOIN dw_dim_producto o ON o.producto_key = p.other_key
 WHERE both_n * 1000 >= n"""
+
+
+NET_SALES_AFTER_RETURNS_SQL = "WITH " + PIPELINE_CTES + f""",
+dated AS (
+  SELECT line_no, trim(customer_id, {_WS}) AS customer_id, upper(trim(stock_code, {_WS})) AS stock_code, quantity,
+    try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S') AS moved_at, coalesce(starts_with(invoice_id, 'C'), false) AS is_return,
+    coalesce(quantity > 0 AND unit_price > 0, false) AS is_sale
+  FROM dedup
+  WHERE customer_id IS NOT NULL AND stock_code IS NOT NULL
+    AND regexp_full_match(invoice_date, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')),
+moves AS (
+  SELECT *, sum(quantity) OVER w AS level FROM dated
+  WHERE moved_at IS NOT NULL AND stock_code NOT IN ({_CODES}) AND (CASE WHEN is_return THEN quantity < 0 ELSE is_sale END)
+  WINDOW w AS (PARTITION BY customer_id, stock_code ORDER BY moved_at, is_return, line_no)),
+stacked AS (
+  SELECT *, level - least(0, min(level) OVER w) AS held FROM moves
+  WINDOW w AS (PARTITION BY customer_id, stock_code ORDER BY moved_at, is_return, line_no)),
+taken AS (
+  SELECT line_no, is_return, least(quantity, held - min(held) OVER w)::BIGINT AS units FROM stacked
+  WINDOW w AS (PARTITION BY customer_id, stock_code ORDER BY moved_at, is_return, line_no
+               ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT n.line_no, n.invoice_id, n.customer_id, n.stock_code, n.quantity, coalesce(t.units, 0) AS returned_units,
+  n.quantity - coalesce(t.units, 0) AS net_quantity, (n.quantity - coalesce(t.units, 0)) * n.unit_price AS net_revenue
+FROM normal n LEFT JOIN taken t ON t.line_no = n.line_no AND NOT t.is_return"""

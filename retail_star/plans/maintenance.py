@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.operators.cleaning import canonical_lines, mark_duplicates
+from retail_star.operators.costs import cost_sales
 from retail_star.operators.forecast import HORIZON, forecast_demand, month_number
 from retail_star.operators.joins import join_dimension
 from retail_star.plans.jobs import DEFAULT_DATABASE, adopt_warehouse, current_star, merge_batch, merge_once
@@ -110,6 +111,16 @@ def warehouse_merge_customer_twins(spark: SparkSession, folder: str) -> DataFram
     return join_customer_twins(spark, root, database)
 
 
+def publish_actual_costs(spark: SparkSession, costs: DataFrame, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Publish the star under ``root`` with the purchase costs that held on each sale's
+    date instead of the assumed margin. Returns the new fact, which also tells where the
+    cost is still assumed. Running it again changes nothing."""
+    star = current_star(spark, root)
+    fact = materialize(cost_sales(star["fact_ventas"], star["dim_fecha"], costs))
+    publish_tables(spark, {**star, "fact_ventas": fact}, f"{root}/warehouse", database, batch="purchase costs")
+    return fact
+
+
 def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast units per product for the last three months of sales, beside what was
     sold then and a year before."""

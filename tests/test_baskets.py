@@ -11,7 +11,7 @@ import pytest
 
 from retail_star.operators.cleaning import canonical_lines
 from retail_star.operators.history import customer_periods
-from retail_star.operators.returns import match_returns, return_lines
+from retail_star.operators.returns import match_returns, return_lines, take_back
 from retail_star.plans.baskets import frequent_pairs
 from tests.rows import raw_lines
 
@@ -49,6 +49,23 @@ def test_returns_find_the_latest_earlier_sale(spark, spread):
     assert {r.sale_line_no is None for r in found} == {True, False}
 
 
+def test_returns_take_units_from_the_latest_sales_that_have_some(spark, spread):
+    pick = random.Random(6)
+    sales, returns = _lines(pick, 400, 0), [r for r in _lines(pick, 350, 1000) if r[2]]
+    left, expected = {s[0]: s[4] for s in sales}, {}
+    for r in sorted(returns, key=lambda r: (r[5], r[0])):
+        units = r[4]
+        for s in sorted((s for s in sales if s[7] == r[7] and s[2] == r[2] and s[5] <= r[5]), key=lambda s: (s[5], s[0]), reverse=True):
+            taken = min(units, left[s[0]])
+            left[s[0]], units = left[s[0]] - taken, units - taken
+        expected[r[0]] = units
+    expected |= {s[0]: s[4] - left[s[0]] for s in sales if s[2]}
+    back = [(*r[:4], -r[4], *r[5:]) for r in returns]
+    found = {r.line_no: r.units for r in take_back(spark.createDataFrame(back, LINES), spark.createDataFrame(sales, LINES)).collect()}
+    assert found == expected
+    assert any(expected[r[0]] for r in returns) and any(0 < left[s[0]] < s[4] for s in sales)
+
+
 def test_only_complete_returns_count_once(spark):
     row = ("C1", " a1 ", "THING", -2, "2023-05-01 10:00:00", 1.5, " 7.0", "eire")
     change = lambda **new: tuple(new.get(f"c{i}", v) for i, v in enumerate(row))
