@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.config import STAR_TABLES
@@ -36,6 +36,16 @@ DEFAULT_DATABASE = "retail_dw"
 DATES_PER_PART = 30
 
 
+def fact_part() -> Column:
+    """The part of the published fact that a row lies in, by its sale date."""
+    return F.coalesce(F.floor(F.col("fecha_key") / DATES_PER_PART), F.lit(-1))
+
+
+def folders_of_parts(folders: list[str], parts: set[int]) -> list[str]:
+    """Those of a fact's folders that may hold rows of ``parts``."""
+    return [folder for folder in folders if parts and part_in(folder) in parts | {None}]
+
+
 @dataclass
 class EtlRun:
     """What one warehouse build produced."""
@@ -211,11 +221,11 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, root: str,
     named = batch_fact.where(F.col("invoice_id").isNotNull())
     added = named if has_merged(spark, warehouse, batch) else batch_fact
     replaced = named.select("invoice_id").distinct()
-    part = F.coalesce(F.floor(F.col("fecha_key") / DATES_PER_PART), F.lit(-1)).alias(PART)
+    part = fact_part().alias(PART)
     losing = current["fact_ventas"].join(replaced, "invoice_id", "left_semi")
     touched = {row[0] for row in batch_fact.select(part).union(losing.select(part)).distinct().collect()}
     folders = published_paths(spark, warehouse)["fact_ventas"]
-    rewritten = [folder for folder in folders if touched and part_in(folder) in touched | {None}]
+    rewritten = folders_of_parts(folders, touched)
     tables = dict(dims)
     if touched:
         fact = added

@@ -9,14 +9,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_star.operators.changes import apply_changes, differing_parts, row_changes
 from retail_star.operators.cleaning import canonical_lines, mark_duplicates
 from retail_star.operators.costs import cost_sales
 from retail_star.operators.forecast import HORIZON, forecast_demand, month_number
 from retail_star.operators.joins import join_dimension
-from retail_star.plans.jobs import DEFAULT_DATABASE, adopt_warehouse, current_star, merge_batch, merge_once
+from retail_star.plans.jobs import (
+    DEFAULT_DATABASE, adopt_warehouse, current_star, fact_part, folders_of_parts, merge_batch, merge_once)
 from retail_star.session import materialize, new_work_dir
-from retail_star.sinks.publish import publish_tables
-from retail_star.sources.tables import read_invoice_lines, read_warehouse_table
+from retail_star.sinks.publish import PART, publish_tables, published_paths
+from retail_star.sources.tables import STAR_SCHEMAS, read_invoice_lines, read_table, read_warehouse, read_warehouse_table
 
 
 def _new_database(purpose: str) -> str:
@@ -111,6 +113,50 @@ def warehouse_merge_customer_twins(spark: SparkSession, folder: str) -> DataFram
     return join_customer_twins(spark, root, database)
 
 
+def sync_copy(spark: SparkSession, star: Mapping[str, DataFrame], root: str, database: str = DEFAULT_DATABASE) -> dict[str, DataFrame]:
+    """Bring the copy of a star published under ``root`` up to date with ``star`` by the
+    rows that changed. Returns each table's changes.
+
+    Months of the fact that are the same in both are told by their hash sums and neither
+    compared row by row nor written. The changed copy is compared with ``star`` before its
+    readers see it, all tables together; a sync that stops before leaves the old copy.
+    """
+    held, folders = current_star(spark, root), published_paths(spark, f"{root}/warehouse")
+    changes, written, kept = {}, {}, {}
+    for name, old in held.items():
+        part = fact_part() if name == "fact_ventas" else F.lit(0)
+        parts = set(differing_parts(old, star[name], part))
+        among = part.isin(*parts)
+        changes[name] = materialize(row_changes(old.where(among), star[name].where(among)))
+        if not parts:
+            kept[name] = folders[name]
+        elif name != "fact_ventas" or star[name].isEmpty():
+            written[name] = apply_changes(old, changes[name])
+        else:
+            stale = folders_of_parts(folders[name], parts)
+            rows = read_table(spark, stale, STAR_SCHEMAS[name]) if stale else old.limit(0)
+            written[name] = apply_changes(rows, changes[name]).withColumn(PART, part)
+            kept[name] = [folder for folder in folders[name] if folder not in stale]
+
+    def same(copy: dict[str, DataFrame]) -> bool:
+        return not any(differing_parts(copy[name].select(*star[name].columns), star[name], F.lit(0)) for name in written)
+
+    if written and not publish_tables(spark, written, f"{root}/warehouse", database, accept=same, kept=kept):
+        raise RuntimeError("the changed copy differs from the star, so the old copy stays")
+    return changes
+
+
+def warehouse_copy_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact's changes that bring a copy of the published star up to date, after the folder's
+    raw lines were merged and customers held twice were joined."""
+    root, copy = adopt_warehouse(spark, folder, "synced"), new_work_dir(spark, "copy")
+    publish_tables(spark, read_warehouse(spark, folder), f"{copy}/warehouse", _new_database("copy"))
+    database = _new_database("synced")
+    merge_batch(spark, read_invoice_lines(spark, folder), root, database)
+    join_customer_twins(spark, root, database)
+    return sync_copy(spark, current_star(spark, root), copy, _new_database("copy"))["fact_ventas"]
+
+
 def publish_actual_costs(spark: SparkSession, costs: DataFrame, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Publish the star under ``root`` with the purchase costs that held on each sale's
     date instead of the assumed margin. Returns the new fact, which also tells where the

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from retail_star.operators.forecast import forecast_demand
 from retail_star.plans import jobs, maintenance
 from retail_star.session import shared_dir
+from retail_star.sinks import publish
 from retail_star.sources.tables import INVOICE_LINES_SCHEMA
 from tests.rows import GOLDEN, raw_lines
 
@@ -89,3 +91,32 @@ def test_forecast_uses_the_past_only_and_beats_last_year(spark):
     changed = monthly.withColumn("units", F.when(F.col("month") >= 121, 10**6).otherwise(F.col("units")))
     assert {(r.producto_key, r.month): r.forecast for r in forecast_demand(changed, 121).collect()} == pytest.approx(found)
     assert forecast_demand(monthly.limit(0), 121).collect() == []
+
+
+def test_a_copy_is_brought_up_to_date_by_its_changes(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "DATES_PER_PART", 1)
+    db, root = _star(spark, GOLDEN)
+    copy, copy_db = f"{shared_dir(spark)}/tests/copy-{uuid.uuid4().hex}", f"copy_{uuid.uuid4().hex[:8]}"
+    star = jobs.current_star(spark, root)
+    twice = {**star, "fact_ventas": star["fact_ventas"].union(star["fact_ventas"].where("invoice_id = '1001'"))}
+    publish.publish_tables(spark, twice, f"{copy}/warehouse", copy_db)
+    jobs.merge_batch(spark, spark.createDataFrame(BACKLOG[:3], INVOICE_LINES_SCHEMA), root, db)
+    new = jobs.current_star(spark, root)
+    old_rows, new_rows = Counter(map(tuple, twice["fact_ventas"].collect())), Counter(map(tuple, new["fact_ventas"].collect()))
+    expected = {(("insert", n) + row) for row, n in (new_rows - old_rows).items()} | {(("delete", n) + row) for row, n in (old_rows - new_rows).items()}
+    with monkeypatch.context() as patch:  # a stop before the new copy counts
+        patch.setattr(publish, "record_run", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            maintenance.sync_copy(spark, new, copy, copy_db)
+    found = maintenance.sync_copy(spark, new, copy, copy_db)["fact_ventas"]
+    assert set(map(tuple, found.collect())) == expected and {e[0] for e in expected} == {"insert", "delete"}
+    for name, table in jobs.current_star(spark, copy).items():
+        assert _rows(table) == _rows(new[name]) == _rows(jobs.published(spark, copy_db)[name])
+    before = publish.published_paths(spark, f"{copy}/warehouse")
+    assert all(c.isEmpty() for c in maintenance.sync_copy(spark, new, copy, copy_db).values())
+    # Without the sales of one day, only that day's folder goes.
+    fewer = {**new, "fact_ventas": new["fact_ventas"].where("invoice_id <> '1006' or invoice_id is null")}
+    maintenance.sync_copy(spark, fewer, copy, copy_db)
+    after = publish.published_paths(spark, f"{copy}/warehouse")
+    assert len(set(before["fact_ventas"]) - set(after["fact_ventas"])) == 1 and before["dim_fecha"] == after["dim_fecha"]
+    assert _rows(jobs.current_star(spark, copy)["fact_ventas"]) == _rows(fewer["fact_ventas"])
