@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 import uuid
 
 import pytest
@@ -148,3 +149,27 @@ def test_star_does_not_depend_on_the_micro_batches(spark, files_at_once, monkeyp
     facts = sorted((tuple(r)[:6] + (r.ticket_value,) for r in star["fact_ventas"].collect()), key=str)
     assert facts == sorted([("10", 1, 1, 1, 1, 2, 10.0), ("10", 4, 1, 1, 3, 1, 10.0), ("10", 8, 5, 5, 5, 3, 10.0), (None, 1, 4, 1, 1, 1, None),
                             ("11", 8, 1, 5, 1, 1, 1.0), ("9", 1, 1, 1, 1, 1, 1.0), (None, 1, 1, 1, 1, 1, None)], key=str)
+
+
+def test_a_stopped_landing_load_stores_each_file_once(spark):
+    files = [(f"f{i}.csv", [_line(10 * i + k, "10", "A1", 1, "2023-03-01 08:00:00", 1.5, "7.0", "eire", T0, f"f{i}.csv")
+                            for k in range(3)]) for i in range(4)]
+    folder, out = _landing(spark, files), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def load(**options):
+        return landing.start_landing_load(landing.read_landing_stream(spark, folder, 1), f"{out}/store", f"{out}/ck", **options)
+
+    first = load(available_now=False)
+    while not os.path.exists(f"{out}/ck/commits/0"):
+        assert first.exception() is None
+        time.sleep(0.1)
+    first.stop()
+    # A stop after the rows were stored, but before the micro-batch counts as done.
+    last = max(int(name) for name in os.listdir(f"{out}/ck/commits") if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(f"{out}/ck/commits/{name}")
+    load().awaitTermination()
+    load().awaitTermination()
+    stored = landing.landing_manifest(spark.read.parquet(f"{out}/store")).collect()
+    assert sorted((r.source_file, r.lines, r.first_line_no, r.last_line_no) for r in stored) == [
+        (f"f{i}.csv", 3, 10 * i, 10 * i + 2) for i in range(4)]
