@@ -21,6 +21,10 @@ from retail_star.sinks.publish import PART, publish_tables, published_paths
 from retail_star.sources.tables import STAR_SCHEMAS, read_invoice_lines, read_table, read_warehouse, read_warehouse_table
 
 
+#: Periods of arrival, as date patterns that sort in order of time.
+MONTHS, QUARTERS = "yyyy-MM", "yyyy-Q"
+
+
 def _new_database(purpose: str) -> str:
     return f"retail_{purpose}_{uuid.uuid4().hex[:12]}"
 
@@ -55,26 +59,33 @@ def warehouse_restatement_report(spark: SparkSession, folder: str) -> DataFrame:
     return restated_months(before, current_star(spark, root), batch_fact)
 
 
-def backfill_by_month(spark: SparkSession, backlog: DataFrame, root: str, database: str = DEFAULT_DATABASE) -> None:
-    """Merge a backlog of raw lines into the star under ``root``, one month of arrival
-    after the other, as the regular merges would have done.
+def deliveries_of(spark: SparkSession, backlog: DataFrame, period: str = MONTHS) -> dict[str, DataFrame]:
+    """Raw lines without copies, by the period in which they arrived, in order of time.
+    Copies are dropped over the whole backlog."""
+    first = mark_duplicates(canonical_lines(backlog)).where(~F.col("_duplicate")).drop("_duplicate")
+    path = new_work_dir(spark, "backlog")
+    first.withColumn("_delivery", F.date_format("received_at", period)).write.partitionBy("_delivery").parquet(path)
+    lines = spark.read.schema(first.schema.add("_delivery", "string")).parquet(path)
+    names = [row[0] for row in lines.select("_delivery").distinct().orderBy("_delivery").collect()]
+    return {name: lines.where(F.col("_delivery") == name).drop("_delivery") for name in names}
+
+
+def backfill(spark: SparkSession, backlog: DataFrame, root: str, database: str = DEFAULT_DATABASE, period: str = MONTHS) -> None:
+    """Merge a backlog of raw lines into the star under ``root``, one month of arrival (or
+    other ``period``) after the other, as the regular merges would have done.
 
     Copies are dropped over the whole backlog first. Each merge is published with a
-    note of its month's lines, so a backfill that was stopped, or has finished, leaves
+    note of its lines, so a backfill that was stopped, or has finished, leaves
     out what it has merged when it runs again.
     """
-    first = mark_duplicates(canonical_lines(backlog)).where(~F.col("_duplicate")).drop("_duplicate")
-    path = new_work_dir(spark, "backlog")
-    first.withColumn("_month", F.date_format("received_at", "yyyy-MM")).write.partitionBy("_month").parquet(path)
-    lines = spark.read.schema(first.schema.add("_month", "string")).parquet(path)
-    for row in lines.select("_month").distinct().orderBy("_month").collect():
-        merge_once(spark, lines.where(F.col("_month") == row["_month"]).drop("_month"), root, database)
+    for lines in deliveries_of(spark, backlog, period).values():
+        merge_once(spark, lines, root, database)
 
 
 def warehouse_monthly_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The published fact after the folder's raw lines were merged month by month."""
     root = adopt_warehouse(spark, folder, "backfill")
-    backfill_by_month(spark, read_invoice_lines(spark, folder), root, _new_database("backfill"))
+    backfill(spark, read_invoice_lines(spark, folder), root, _new_database("backfill"))
     return current_star(spark, root)["fact_ventas"]
 
 

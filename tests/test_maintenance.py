@@ -51,13 +51,13 @@ def test_backfill_continues_after_a_stop(spark, monkeypatch):
 
     monkeypatch.setattr(jobs, "merge_batch", stop_second)
     with pytest.raises(KeyboardInterrupt):
-        maintenance.backfill_by_month(spark, backlog, root, db)
-    maintenance.backfill_by_month(spark, backlog, root, db)
+        maintenance.backfill(spark, backlog, root, db)
+    maintenance.backfill(spark, backlog, root, db)
     assert len(merged) == 3  # July, August stopped, August
     fact = jobs.current_star(spark, root)["fact_ventas"]
     assert sorted((r.invoice_id or "", r.quantity) for r in fact.collect() if r.invoice_id != "1001") == [
         ("", 3), ("", 4), ("7001", 1), ("7002", 5)]
-    maintenance.backfill_by_month(spark, backlog, root, db)
+    maintenance.backfill(spark, backlog, root, db)
     assert len(merged) == 3
 
 
