@@ -273,7 +273,23 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     return known.unionByName(rest)
 
 
+def _keep_one_row_of_each(docs: DataFrame) -> DataFrame:
+    """As keep_one_of_each, by row numbers: for documents whose doc_id repeats."""
+    rows = materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    texts = rows.where("doc.doc_id is not null").select(F.col("row").alias("doc_id"), "doc.text", F.col("doc.doc_id").alias("own"))
+    placed = materialize(duplicate_classes(texts).join(texts.select("doc_id", "own"), "doc_id"))
+    first = placed.groupBy("class_id").agg(F.min(F.struct("own", "doc_id")).alias("first"))
+    dropped = placed.join(first, "class_id").where("doc_id != first.doc_id").select(F.col("doc_id").alias("row"))
+    return rows.join(materialize(dropped).hint("merge"), "row", "left_anti").select("doc.*")
+
+
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near-duplicates of a document of smaller doc_id."""
+    """``docs`` without the near-duplicates of a document of smaller doc_id.
+
+    Of rows that repeat a doc_id with the same text one stays; different texts under
+    one doc_id are different documents.
+    """
+    if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _keep_one_row_of_each(docs)
     dropped = duplicate_classes(docs).where("doc_id != class_id").select("doc_id").distinct()
     return docs.join(materialize(dropped).hint("merge"), "doc_id", "left_anti").select(*docs.columns)
