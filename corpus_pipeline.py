@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, folder), with ``docs`` what the stage before
 has kept, and returns a DataFrame. ``run`` writes each stage's result as Parquet
 below ``spark.checkpoint.dir`` and reads it again for the next.
+
+Defined results: a document without text has no words, so the quality rules reject it. Of
+repeated rows one stays. Rows that share a doc_id but not their text are documents of their own.
+No documents give no pieces.
 """
 
 from __future__ import annotations
