@@ -1,9 +1,10 @@
 """Streaming jobs over landing files of raw invoice lines.
 
 Landing files arrive in the order lines reach the landing area; the file
-source reads them oldest first, ``max_files`` per micro-batch, and records
-in its checkpoint which files it has read, so a restarted query reads every
-remaining file once and no file twice.
+source reads them oldest first, up to ``max_bytes`` or ``max_files`` per micro-batch,
+and records in its checkpoint which files it has read, so a restarted query reads
+every remaining file once and no file twice. Every micro-batch has a fixed cost, so
+where many small files land, a limit in bytes keeps micro-batches few.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ DAY_MICROS = 86_400 * 1_000_000
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
     """Raw lines of the parquet landing files under ``landing_dir`` as a
-    stream (``source_file=<name>`` folders supply the source_file column)."""
+    stream (``source_file=<name>`` folders supply the source_file column, or the files
+    themselves). Give at most one of the limits."""
     reader = spark.readStream.schema(INVOICE_LINES_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes))
     return reader.parquet(landing_dir)
 
 
