@@ -99,6 +99,18 @@ def test_bad_date_on_surviving_stream_line_fails(spark):
         query.awaitTermination()
 
 
+def test_many_small_files_are_few_micro_batches_with_state_on_disk(spark):
+    files = [(f"f{n}.csv", [_line(n, "10", f"a{n}", 1, "2023-03-01 08:00:00", 1.5, "7.0", "eire", T0, f"f{n}.csv")]) for n in range(6)]
+    folder, out = _landing(spark, files), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    query = clean_stream.start_clean_stream(landing.read_landing_stream(spark, folder, max_bytes=1 << 20), f"{out}/out", f"{out}/ck")
+    query.awaitTermination()
+    batches = [p for p in query.recentProgress if p.numInputRows]
+    assert [p.numInputRows for p in batches] == [6]
+    assert any("rocksdb" in name for name in batches[0].stateOperators[0].customMetrics)
+    assert clean_stream.clean_lines_of(spark, f"{out}/out").count() == 6
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", None) is None
+
+
 def test_a_micro_batch_run_again_counts_once(spark):
     root = f"{shared_dir(spark)}/tests/again-{uuid.uuid4().hex}"
     schema = spark.range(1).schema
