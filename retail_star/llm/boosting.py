@@ -44,11 +44,19 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-(self.base + sum(t.values(x) for t in self.trees) + np.zeros(len(x)))))
 
 
-def _grow(x: np.ndarray, slope: np.ndarray, curve: np.ndarray, depth: int, rate: float) -> Split | float:
+def _limits(values: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Where to try splits: up to 16 quantiles of the examples, each counted ``weight`` times."""
+    order = np.argsort(values, kind="stable")
+    upto = np.cumsum(weight[order])
+    at = np.searchsorted(upto, np.floor(np.linspace(0, 1, 17)[:-1] * (upto[-1] - 1)), side="right")
+    return np.unique(values[order][at])
+
+
+def _grow(x: np.ndarray, examples: np.ndarray, slope: np.ndarray, curve: np.ndarray, depth: int, rate: float) -> Split | float:
     total, weight = slope.sum(), curve.sum()
     best = (1e-3, None, None)
     for at in range(x.shape[1]) if depth else ():
-        for limit in np.unique(np.quantile(x[:, at], np.linspace(0, 1, 17)[:-1], method="lower")):
+        for limit in _limits(x[:, at], examples):
             left = x[:, at] <= limit
             a, b = slope[left].sum(), curve[left].sum()
             if 0 < left.sum() < len(left):
@@ -58,16 +66,19 @@ def _grow(x: np.ndarray, slope: np.ndarray, curve: np.ndarray, depth: int, rate:
     if best[1] is None:
         return float(rate * total / (weight + 1))
     left = x[:, best[1]] <= best[2]
-    return Split(best[1], float(best[2]), *(_grow(x[s], slope[s], curve[s], depth - 1, rate) for s in (left, ~left)))
+    return Split(best[1], float(best[2]), *(_grow(x[s], examples[s], slope[s], curve[s], depth - 1, rate) for s in (left, ~left)))
 
 
-def fit_trees(x: np.ndarray, label: np.ndarray, trees: int = 20, depth: int = 3, rate: float = 0.4) -> BoostedTrees:
-    """Fit to logistic loss by second-order gradient boosting."""
-    model = BoostedTrees(float(np.log((label.sum() + 1) / (len(label) - label.sum() + 1))))
+def fit_trees(x: np.ndarray, label: np.ndarray, weight: np.ndarray, trees: int = 20, depth: int = 3,
+              rate: float = 0.4) -> BoostedTrees:
+    """Fit to logistic loss by second-order gradient boosting. Each row of ``x`` stands for
+    ``weight`` examples, a whole number."""
+    positive = (label * weight).sum()
+    model = BoostedTrees(float(np.log((positive + 1) / (weight.sum() - positive + 1))))
     odds = np.full(len(label), model.base)
     for _ in range(trees):
         chance = 1 / (1 + np.exp(-odds))
-        tree = _grow(x, label - chance, chance * (1 - chance), depth, rate)
+        tree = _grow(x, weight, weight * (label - chance), weight * chance * (1 - chance), depth, rate)
         if not isinstance(tree, Split):
             break
         model.trees.append(tree)

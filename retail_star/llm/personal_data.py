@@ -12,8 +12,9 @@ personal data in a format that no rule here knows. So the features leave out
 the plus sign and the @ that validated spans have. A threshold for each
 generator is calibrated on examples that the trees haven't seen.
 
-Everything that touches texts is a column expression. Only fitting the
-trees is bounded: it takes about TRAINING_PROPOSALS different proposals, chosen by a hash.
+Everything that touches texts is a column expression. The trees learn from all
+different proposals of all texts. Spark counts them by features; there are few such
+formats, since lengths from LONGEST on count as one.
 
 Defined results: a null text counts as empty and stays null when redacted.
 Repeated rows are searched each; other columns are left alone.
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_star.llm.boosting import BoostedTrees, fit_trees
-from retail_star.llm.text import chosen_by_hash, let
+from retail_star.llm.text import let
 from retail_star.session import materialize
 
 # The patterns below start where a run of their characters starts, or where the
@@ -58,7 +59,7 @@ NATIONAL = (r"^(?:\([0-9]{2,5}\)[0-9 .\-/]{5,14}|(?:1[ .\-])?[0-9]{3}[ .\-][0-9]
             r"0[0-9]{1,4}[ /\-](?:[ .\-/]?[0-9]){6,9})$")
 #: Endings of host names that are no common words, and (at) or [dot].
 HOST = r"(?i)(?:[^a-z](?:com|org|net|edu|gov|info|biz)$|[(\[](?:at|dot)[)\]])"
-TRAINING_PROPOSALS = 20_000
+LONGEST = 64
 MIN_PRECISION = 0.98
 
 SPAN = "array<struct<start:int,end:int,match:string>>"
@@ -117,10 +118,10 @@ def _features(kind: int, text: Column, span: Column) -> Column:
     """Format and context of a proposal, as numbers."""
     match, start = span["match"], span["start"]
     before = F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
-    count = lambda pattern: F.length(F.regexp_replace(match, pattern, ""))
+    count = lambda pattern: F.least(F.length(F.regexp_replace(match, pattern, "")), F.lit(LONGEST))
     return F.array(*[x.cast("double") for x in (
-        F.lit(kind), F.length(match), count("[^0-9]"), count("[^A-Za-z]"), count("[0-9A-Za-z]"),
-        F.size(F.split(match, "[^0-9A-Za-z]+")), match.rlike(r"^[0-9a-f]+$"),
+        F.lit(kind), count("^$"), count("[^0-9]"), count("[^A-Za-z]"), count("[0-9A-Za-z]"),
+        F.least(F.size(F.split(match, "[^0-9A-Za-z]+")), F.lit(LONGEST)), match.rlike(r"^[0-9a-f]+$"),
         match.rlike(DATED), match.rlike(NATIONAL) | match.rlike(HOST), before.rlike(r"[=:\"'] ?$"), *[before.rlike(w) for w in CONTEXT_WORDS])])
 
 
@@ -166,25 +167,25 @@ class PersonalDataModel:
 
 
 def fit_model(found: DataFrame) -> PersonalDataModel:
-    """Fit trees and thresholds to a bounded sample of the proposals in column
-    ``proposals``."""
+    """Fit trees and thresholds to all different proposals in column ``proposals``: the
+    trees to two thirds, the thresholds to the rest."""
     each = found.select(F.explode("proposals").alias("p")).select("p.kind", "p.start", "p.features", "p.label").where("label is not null")
     key = ["kind", "start", "features", "label"]
-    different = each.agg(F.approx_count_distinct(F.xxhash64(*key), 0.02)).first()[0]
-    share = TRAINING_PROPOSALS / max(different, 1)
-    sample = each.where(chosen_by_hash(share, *key)).distinct().withColumn("_h", F.xxhash64(F.lit(1), *key)).collect()
-    sample.sort(key=lambda row: row["_h"])
-    if not sample:
+    held = (F.pmod(F.xxhash64(*key), F.lit(3)) == 0).alias("held")
+    formats = each.distinct().groupBy("kind", "features", "label", held).agg(F.count("*").alias("n")).collect()
+    if not formats:
         return PersonalDataModel(BoostedTrees(), {})
-    x, label = np.array([r["features"] for r in sample]), np.array([r["label"] for r in sample], float)
-    kinds, held = np.array([r["kind"] for r in sample]), np.arange(len(sample)) % 3 == 0
-    trees = fit_trees(x[~held], label[~held])
+    formats.sort(key=lambda row: (row["kind"], row["features"], row["label"], row["held"]))
+    x, label = np.array([r["features"] for r in formats]), np.array([r["label"] for r in formats], float)
+    kinds, held, n = (np.array([r[c] for r in formats]) for c in ("kind", "held", "n"))
+    trees = fit_trees(x[~held], label[~held], n[~held])
     thresholds = {}
     for kind in PROPOSALS:
         own = held & (kinds == kind)
-        chance, truth = trees.chances(x[own]), label[own]
+        chance, truth, weight = trees.chances(x[own]), label[own], n[own]
         for limit in np.unique(np.maximum(chance, 0.5)):
-            if (chance >= limit).any() and truth[chance >= limit].mean() >= MIN_PRECISION:
+            above = chance >= limit
+            if above.any() and np.average(truth[above], weights=weight[above]) >= MIN_PRECISION:
                 thresholds[kind] = float(limit) - 1e-9
                 break
     return PersonalDataModel(trees, thresholds)

@@ -115,6 +115,18 @@ def test_spanning_links_connect_chains():
     assert len(links) == 4 and {5} & {x for pair in links for x in pair} == set()
 
 
+def test_personal_data_is_learnt_from_every_different_proposal(spark, monkeypatch):
+    features = F.array(*[F.lit(0.0)] * 9, (F.col("id") % 2).cast("double"), *[F.lit(0.0)] * 4)
+    proposal = F.struct(F.lit("number").alias("kind"), F.col("id").cast("int").alias("start"), features.alias("features"),
+                        (F.col("id") % 2 == 1).alias("label"))
+    found = spark.range(60_000).select(F.array(proposal, proposal).alias("proposals"))
+    learnt, fit = [], personal_data.fit_trees
+    monkeypatch.setattr(personal_data, "fit_trees", lambda x, label, *weight: learnt.append(
+        sum(weight[0]) if weight else len(x)) or fit(x, label, *weight))
+    assert personal_data.fit_model(found).thresholds.keys() == {"number"}
+    assert 39_000 < learnt[0] < 41_000  # two thirds; the rest set the thresholds
+
+
 def test_personal_data_matches_plain_search(spark, odd_docs):
     pick = random.Random(5)
     # Made-up fragments of addresses and numbers, joined at random.
