@@ -9,6 +9,8 @@ label are the audit; the labelled rejects are the quarantine.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,16 +32,18 @@ REASONS: tuple[str, ...] = (
 
 def label_rejections(canonical: DataFrame, *, prefix: str = RETURN_PREFIX,
                      factor: float = FENCE_FACTOR,
-                     fence_method: FenceMethod = "exact") -> DataFrame:
+                     fence_method: FenceMethod = "exact",
+                     keep: Sequence[str] | None = None) -> DataFrame:
     """Canonical raw lines with a ``reason`` column: the first cleaning or
     normalising rule that removes the line, or 'kept'. Materialised, since
-    the fences and every caller read it."""
-    first_rules = F.when(F.col("_duplicate"), F.lit("duplicate")) \
-        .when(is_return("invoice_id", prefix), F.lit("return")) \
+    the fences and every caller read it. ``keep`` names the columns that the caller
+    needs, if not all; the others are neither shuffled nor written."""
+    first_rules = F.when(is_return("invoice_id", prefix), F.lit("return")) \
         .when(F.col("customer_id").isNull(), F.lit("no_customer")) \
         .when(~has_positive_values(), F.lit("not_positive"))
-    staged = materialize(mark_duplicates(canonical).withColumn("_early", first_rules)
-                         .drop("_duplicate"))
+    kept = canonical.columns if keep is None else list(dict.fromkeys([*keep, "quantity", "unit_price", "stock_code"]))
+    early = F.when(F.col("_duplicate"), F.lit("duplicate")).otherwise(F.col("_rule")).alias("_early")
+    staged = materialize(mark_duplicates(canonical.withColumn("_rule", first_rules)).select(*kept, early))
     entering = staged.where(F.col("_early").isNull())
     q_fence = quartile_fence(entering, "quantity", factor, fence_method).select("fence").scalar()
     after_q = entering.where(F.col("quantity") <= q_fence)

@@ -3,6 +3,8 @@ quarantine, fences, duplicates, defects, integrity and measure checks."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +20,13 @@ from retail_star.session import materialize, new_work_dir
 from retail_star.sources.tables import read_invoice_lines, read_warehouse, read_warehouse_table
 
 
-def labelled_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.label_rejections(canonical_lines(read_invoice_lines(spark, folder)))
+def labelled_lines(spark: SparkSession, folder: str, keep: Sequence[str] | None = None) -> DataFrame:
+    return audit.label_rejections(canonical_lines(read_invoice_lines(spark, folder)), keep=keep)
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Lines loaded, removed by each cleaning and normalising rule, and kept."""
-    return audit.cleaning_audit(labelled_lines(spark, folder))
+    return audit.cleaning_audit(labelled_lines(spark, folder, keep=[]))
 
 
 def write_quarantine(labelled: DataFrame, path: str) -> None:
@@ -45,7 +47,7 @@ def line_rejection_reasons(spark: SparkSession, folder: str,
 
 def rejections_by_source_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing file, lines removed by each rule and lines kept."""
-    return audit.reason_counts(labelled_lines(spark, folder), ["source_file"])
+    return audit.reason_counts(labelled_lines(spark, folder, keep=["source_file"]), ["source_file"])
 
 
 def iqr_fence_report(entering: DataFrame, factor: float = FENCE_FACTOR,

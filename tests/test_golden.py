@@ -79,3 +79,11 @@ def test_cleaning_audit(spark):
     counts = {r["rule"]: r["lines"] for r in audit.cleaning_audit(labelled).collect()}
     assert counts["loaded"] == 15 and counts["kept"] == 7
     assert sum(v for k, v in counts.items() if k != "loaded") == 15
+
+
+def test_labels_carry_only_the_columns_asked_for(spark):
+    canonical = canonical_lines(raw_lines(spark, GOLDEN))
+    narrow = audit.label_rejections(canonical, keep=["line_no"])
+    assert set(narrow.columns) == {"line_no", "quantity", "unit_price", "stock_code", "reason"}
+    reasons = lambda df: sorted(tuple(r) for r in df.select("line_no", "reason").collect())
+    assert reasons(narrow) == reasons(audit.label_rejections(canonical))
