@@ -14,17 +14,18 @@ FACT_COLUMNS = (
 )
 
 
-def fact_ventas(lines: DataFrame, dims: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+def fact_ventas(lines: DataFrame, dims: Mapping[str, DataFrame], keep: Sequence[str] = (),
+                hint: str | None = None) -> DataFrame:
     """One fact row per feature line, repeated lines included. ``keep`` names other
-    columns of the lines to carry along.
+    columns of the lines to carry along, ``hint`` a way to join the dimensions.
 
     Region follows each line's own country, not the customer's first one.
     Null stock codes and countries find their dimension's null row.
     """
     out = lookup_key(lines, dims["dim_producto"], "stock_code", "producto_key",
-                     null_safe=True)
-    out = lookup_key(out, dims["dim_cliente"], "customer_id", "cliente_key")
-    out = lookup_key(out, dims["dim_fecha"], "date", "fecha_key")
+                     null_safe=True, hint=hint)
+    out = lookup_key(out, dims["dim_cliente"], "customer_id", "cliente_key", hint=hint)
+    out = lookup_key(out, dims["dim_fecha"], "date", "fecha_key", hint=hint)
     out = lookup_key(out, dims["dim_region"], "country", "region_key",
-                     null_safe=True)
+                     null_safe=True, hint=hint)
     return out.select(*FACT_COLUMNS, *keep)

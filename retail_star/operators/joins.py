@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 
 def lookup_key(lines: DataFrame, dim: DataFrame, natural: str, key: str, *,
-               null_safe: bool = False) -> DataFrame:
+               null_safe: bool = False, hint: str | None = None) -> DataFrame:
     """Left-join ``dim``'s surrogate ``key`` onto ``lines`` by ``natural`` key.
 
     ``null_safe`` makes a null natural key match the dimension's null row. Of
     several dimension rows with the same natural key, the smallest key counts, so
-    every line stays one line.
+    every line stays one line. ``hint`` names a way to join, if not Spark's choice.
     """
     right = dim.groupBy(F.col(natural).alias("_nk")).agg(F.min(key).alias(key))
+    right = right.hint(hint) if hint else right
     left_key = F.col(natural)
     cond = left_key.eqNullSafe(F.col("_nk")) if null_safe else left_key == F.col("_nk")
     return lines.join(right, cond, "left").drop("_nk")

@@ -32,6 +32,8 @@ DIMENSIONS = (
     ("dim_producto", "producto_key", "stock_code", "description"), ("dim_cliente", "cliente_key", "customer_id", "country"),
     ("dim_fecha", "fecha_key", "date", None), ("dim_region", "region_key", "country", None),
 )
+#: Every micro-batch looks up all dimensions. To broadcast them each time would send them through the driver again and again.
+LOOKUP = "shuffle_hash"
 TOTALS_SCHEMA = T.StructType([T.StructField("invoice_id", T.StringType()), T.StructField("ticket_value", T.DoubleType())])
 LINE_NO = T.StructField("line_no", T.LongType())
 
@@ -49,14 +51,14 @@ def load_batch(new_lines: DataFrame, base: Mapping[str, DataFrame], largest: Map
     for name, key, natural, attribute in DIMENSIONS:
         known = base[name].select(natural, key).unionByName(
             _added(spark, out_root, name, key, batch_id).select(natural, key))
-        known = known.groupBy(F.col(natural).alias("_known")).agg(F.min(key).alias("_key"))
+        known = known.groupBy(F.col(natural).alias("_known")).agg(F.min(key).alias("_key")).hint(LOOKUP)
         values = first_by_key(lines, natural, attribute).join(known, F.col(natural).eqNullSafe(F.col("_known")), "left")
         values = values.withColumn(key, F.coalesce("_key", F.col("_first") + largest[name]))
         fresh = values.where("_key is null")
         fresh = with_calendar(fresh) if natural == "date" else fresh
         fresh = add_batch(fresh.select(*STAR_SCHEMAS[name].fieldNames()), out_root, name, batch_id)
         keys[name] = values.where("_key is not null").select(natural, key).unionByName(fresh.select(natural, key))
-    facts = fact_ventas(lines.withColumn("ticket_value", F.lit(None).cast("double")), keys, keep=["line_no"])
+    facts = fact_ventas(lines.withColumn("ticket_value", F.lit(None).cast("double")), keys, keep=["line_no"], hint=LOOKUP)
     add_batch(facts, out_root, "fact_ventas", batch_id)
     add_batch(lines.where("invoice_id is not null").groupBy("invoice_id").agg(F.sum("revenue").alias("ticket_value")),
               out_root, "invoice_totals", batch_id)

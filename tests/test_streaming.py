@@ -163,6 +163,22 @@ def test_star_does_not_depend_on_the_micro_batches(spark, files_at_once, monkeyp
                             ("11", 8, 1, 5, 1, 1, 1.0), ("9", 1, 1, 1, 1, 1, 1.0), (None, 1, 1, 1, 1, 1, None)], key=str)
 
 
+def test_a_star_load_broadcasts_no_dimension(spark, monkeypatch):
+    line = (1, "10", "A1", "THING", 2, dt.datetime(2023, 3, 1, 8), 1.5, "7.0", "Eire", T0)
+    base = {name: spark.createDataFrame([], STAR_SCHEMAS[name]) for name, *_ in star_stream.DIMENSIONS}
+    plans, store = {}, star_stream.add_batch
+
+    def keep_plan(df, root, name, batch_id):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, root, name, batch_id)
+
+    monkeypatch.setattr(star_stream, "add_batch", keep_plan)
+    star_stream.load_batch(spark.createDataFrame([line], clean_stream.CLEAN_SCHEMA), base, dict.fromkeys(base, 0),
+                           f"{shared_dir(spark)}/tests/plans-{uuid.uuid4().hex}", 0)
+    assert "ShuffledHashJoin" in plans["fact_ventas"]
+    assert [name for name, plan in plans.items() if "Broadcast" in plan] == []
+
+
 def test_a_stopped_landing_load_stores_each_file_once(spark):
     files = [(f"f{i}.csv", [_line(10 * i + k, "10", "A1", 1, "2023-03-01 08:00:00", 1.5, "7.0", "eire", T0, f"f{i}.csv")
                             for k in range(3)]) for i in range(4)]
