@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from retail_star.operators.cleaning import mark_duplicates
 from retail_star.operators.fences import exact_quantiles
 from retail_star.operators.keys import assign_keys
 from retail_star.operators.running import running_total
@@ -52,3 +53,11 @@ def test_running_total_matches_cumsum(spark):
     order = sorted(got, reverse=True)
     expect = np.cumsum([o % 13 for o in order])
     assert [got[o] for o in order] == list(expect)
+
+
+def test_copies_are_marked_without_a_broadcast(spark):
+    lines = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a"), (4, None), (5, None)], "line_no long, text string")
+    marked = mark_duplicates(lines, ["text"])
+    assert {r["line_no"] for r in marked.collect() if r["_duplicate"]} == {3, 5}
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
