@@ -111,6 +111,15 @@ def test_many_small_files_are_few_micro_batches_with_state_on_disk(spark):
     assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", None) is None
 
 
+def test_the_stream_looks_up_no_line_only_to_count_its_state(spark):
+    line = _line(1, "10", "A1", 1, "2023-03-01 08:00:00", 1.5, "7.0", "eire", T0, "f.csv")
+    folder, out = _landing(spark, [("f.csv", [line])]), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    query = clean_stream.start_clean_stream(landing.read_landing_stream(spark, folder), f"{out}/out", f"{out}/ck")
+    query.awaitTermination()
+    state = query.recentProgress[0].stateOperators[0]
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 0)  # 0: not counted
+
+
 def test_a_micro_batch_run_again_counts_once(spark):
     root = f"{shared_dir(spark)}/tests/again-{uuid.uuid4().hex}"
     schema = spark.range(1).schema
