@@ -18,7 +18,7 @@ from retail_star.config import FENCE_FACTOR, INVOICE_DATE_FORMAT, RETURN_PREFIX,
 from retail_star.functions.dates import try_parse_invoice_time
 from retail_star.functions.text import has_padding
 from retail_star.operators.cleaning import (
-    dated_lines, has_positive_values, is_return, mark_duplicates)
+    dated_lines, has_positive_values, is_return, mark_few_duplicates)
 from retail_star.operators.fences import FenceMethod, quartile_fence
 from retail_star.operators.normalize import is_internal_code, normal_stock_code
 from retail_star.session import materialize
@@ -43,7 +43,7 @@ def label_rejections(canonical: DataFrame, *, prefix: str = RETURN_PREFIX,
         .when(~has_positive_values(), F.lit("not_positive"))
     kept = canonical.columns if keep is None else list(dict.fromkeys([*keep, "quantity", "unit_price", "stock_code"]))
     early = F.when(F.col("_duplicate"), F.lit("duplicate")).otherwise(F.col("_rule")).alias("_early")
-    staged = materialize(mark_duplicates(canonical.withColumn("_rule", first_rules)).select(*kept, early))
+    staged = materialize(mark_few_duplicates(canonical.withColumn("_rule", first_rules)).select(*kept, early))
     entering = staged.where(F.col("_early").isNull())
     q_fence = quartile_fence(entering, "quantity", factor, fence_method).select("fence").scalar()
     after_q = entering.where(F.col("quantity") <= q_fence)

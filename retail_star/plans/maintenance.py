@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.operators.changes import apply_changes, differing_parts, row_changes
-from retail_star.operators.cleaning import canonical_lines, mark_duplicates
+from retail_star.operators.cleaning import canonical_lines, mark_few_duplicates
 from retail_star.operators.costs import cost_sales
 from retail_star.operators.forecast import HORIZON, forecast_demand, month_number
 from retail_star.operators.joins import join_dimension
@@ -62,7 +62,7 @@ def warehouse_restatement_report(spark: SparkSession, folder: str) -> DataFrame:
 def deliveries_of(spark: SparkSession, backlog: DataFrame, period: str = MONTHS) -> dict[str, DataFrame]:
     """Raw lines without copies, by the period in which they arrived, in order of time.
     Copies are dropped over the whole backlog."""
-    first = mark_duplicates(canonical_lines(backlog)).where(~F.col("_duplicate")).drop("_duplicate")
+    first = mark_few_duplicates(canonical_lines(backlog)).where(~F.col("_duplicate")).drop("_duplicate")
     path = new_work_dir(spark, "backlog")
     first.withColumn("_delivery", F.date_format("received_at", period)).write.partitionBy("_delivery").parquet(path)
     lines = spark.read.schema(first.schema.add("_delivery", "string")).parquet(path)

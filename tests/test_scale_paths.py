@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retail_star.operators.cleaning import mark_duplicates
+from retail_star.operators.cleaning import mark_duplicates, mark_few_duplicates, split_repeated
 from retail_star.operators.fences import exact_quantiles
 from retail_star.operators.keys import assign_keys
 from retail_star.operators.running import running_total
@@ -61,3 +61,14 @@ def test_copies_are_marked_without_a_broadcast(spark):
     assert {r["line_no"] for r in marked.collect() if r["_duplicate"]} == {3, 5}
     plan = marked._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
+def test_lines_without_copies_are_told_apart_by_hashes(spark):
+    lines = spark.range(1, 2001).select(F.col("id").alias("line_no"), F.when(F.col("id") % 100 > 0, F.col("id")).alias("text"),
+                                        F.when(F.col("id") == 100, -0.0).otherwise(0.0).alias("price"))
+    alone, others = split_repeated(lines, ["text", "price"])
+    found = {r["line_no"] for r in others.collect()}
+    assert found >= set(range(100, 2001, 100)) and len(found) < 100
+    assert found.isdisjoint(r["line_no"] for r in alone.collect()) and alone.count() + len(found) == 2000
+    marked = mark_few_duplicates(lines, ["text", "price"]).where("_duplicate")
+    assert {r["line_no"] for r in marked.collect()} == set(range(200, 2001, 100))
