@@ -26,13 +26,15 @@ def write_net_sales(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame
     returned units that no sale explains to ``root/returns_without_sale``.
 
     Unusually large sales take part in the matching, so a cancelled giant order absorbs
-    its own return, although cleaning leaves such lines out of the result.
+    its own return, although cleaning leaves such lines out of the result. A customer keeps all
+    units of a product without returns, so only sales of the other products are matched.
     """
     canonical = canonical_lines(raw)
     entering = materialize(pre_fence_lines(canonical).select(*CLEAN_COLUMNS))
     timed = entering.withColumn("invoice_date", try_parse_invoice_time("invoice_date")).where("invoice_date is not null")
     returns = materialize(return_lines(canonical))
-    units = materialize(take_back(returns, normalize_lines(timed)))
+    returned = returns.select("customer_id", "stock_code").distinct()
+    units = materialize(take_back(returns, normalize_lines(timed).join(returned, ["customer_id", "stock_code"], "left_semi")))
     taken = units.where("not is_return and units > 0").select("line_no", F.col("units").alias("returned_units"))
     lines = normalize_lines(dated_lines(fence_lines(entering))).join(taken, "line_no", "left").fillna(0, ["returned_units"])
     net = F.col("quantity") - F.col("returned_units")
