@@ -44,8 +44,9 @@ def calendar_features(df: DataFrame, ts_col: str = "invoice_date") -> DataFrame:
 
 
 def invoice_ticket(df: DataFrame, invoice_col: str = "invoice_id",
-                   order_col: str = "line_no") -> DataFrame:
+                   order_col: str = "line_no", lines: DataFrame | None = None) -> DataFrame:
     """Attach ``ticket_value``: revenue summed per invoice, on every line.
+    ``lines`` are the lines to sum, if ``df`` has looked up more for them or lacks their revenue.
 
     Aggregate-then-join rather than a window: the aggregate combines map-side,
     so an invoice with a huge number of lines never lands in one task, and
@@ -53,7 +54,7 @@ def invoice_ticket(df: DataFrame, invoice_col: str = "invoice_id",
     invoice join on a second key, their own line number, so they spread over
     all partitions instead of hashing to one.
     """
-    tickets = (df.filter(F.col(invoice_col).isNotNull())
+    tickets = ((df if lines is None else lines).filter(F.col(invoice_col).isNotNull())
                  .groupBy(invoice_col)
                  .agg(F.sum("revenue").alias("ticket_value"))
                  .withColumn("_spread", F.lit(0).cast("long")))
@@ -64,6 +65,7 @@ def invoice_ticket(df: DataFrame, invoice_col: str = "invoice_id",
 
 
 def line_features(normalized: DataFrame, margin: float = GROSS_MARGIN) -> DataFrame:
-    """The feature stage over normalised lines; columns of FEATURE_COLUMNS."""
-    out = invoice_ticket(calendar_features(profit_measures(normalized, margin)))
-    return out.select(*FEATURE_COLUMNS)
+    """The feature stage over normalised lines; columns of FEATURE_COLUMNS. Lines meet their
+    invoice's total before they get the other columns, so those aren't shuffled."""
+    out = invoice_ticket(normalized, lines=profit_measures(normalized, margin))
+    return calendar_features(profit_measures(out, margin)).select(*FEATURE_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retail_star.config import GROSS_MARGIN
 from retail_star.operators import dimensions
 from retail_star.operators.cleaning import clean_lines
-from retail_star.operators.fact import fact_ventas
+from retail_star.operators.fact import fact_of_sales, fact_ventas
 from retail_star.operators.features import line_features
 from retail_star.operators.fences import FenceMethod
 from retail_star.operators.measures import ratio
@@ -31,16 +31,33 @@ def features(spark: SparkSession, folder: str, margin: float = GROSS_MARGIN) ->
     return materialize(line_features(normalized(spark, folder), margin))
 
 
+def dated_sales(normal: DataFrame) -> DataFrame:
+    """What the star needs of normalised lines, materialised: the dimensions and the fact read it."""
+    return materialize(normal.select("line_no", "invoice_id", "stock_code", "description", "customer_id", "country",
+                                     F.col("invoice_date").cast("date").alias("date"), "quantity", "unit_price"))
+
+
+def star_from_sales(sales: DataFrame) -> dict[str, DataFrame]:
+    """The five star tables built from :func:`dated_sales`."""
+    dims = _dimensions(sales)
+    return {**dims, "fact_ventas": fact_of_sales(sales, dims)}
+
+
 def star_from_features(lines: DataFrame) -> dict[str, DataFrame]:
-    """The five star tables built from feature lines. Each dimension is
-    written once; the fact joins, and publishing copies, what was written."""
-    dims = side_by_side({
+    """The five star tables built from feature lines."""
+    dims = _dimensions(lines)
+    return {**dims, "fact_ventas": fact_ventas(lines, dims)}
+
+
+def _dimensions(lines: DataFrame) -> dict[str, DataFrame]:
+    """The four dimensions. Each is written once; the fact joins, and publishing
+    copies, what was written."""
+    return side_by_side({
         "dim_producto": lambda: materialize(dimensions.dim_producto(lines)),
         "dim_cliente": lambda: materialize(dimensions.dim_cliente(lines)),
         "dim_fecha": lambda: materialize(dimensions.dim_fecha(lines)),
         "dim_region": lambda: materialize(dimensions.dim_region(lines)),
     })
-    return {**dims, "fact_ventas": fact_ventas(lines, dims)}
 
 
 def invoice_lines_clean(spark: SparkSession, folder: str) -> DataFrame:

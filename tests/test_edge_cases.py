@@ -12,8 +12,8 @@ from retail_star.operators.cleaning import (
 from retail_star.operators.features import line_features
 from retail_star.operators.fences import quartile_fence
 from retail_star.operators.normalize import normalize_lines, normalize_text
-from retail_star.plans.stages import star_from_features
-from tests.rows import raw_lines
+from retail_star.plans.stages import dated_sales, star_from_features, star_from_sales
+from tests.rows import GOLDEN, raw_lines
 
 D = "2010-01-03 10:00:00"
 
@@ -115,3 +115,11 @@ def test_audit_laws_hold_on_odd_lines(spark):
     assert counts["loaded"] == len(rows)
     assert sum(v for k, v in counts.items() if k != "loaded") == len(rows)
     assert counts["duplicate"] == 1 and counts["internal_code"] == 1
+
+
+def test_fact_of_sales_equals_the_fact_of_feature_lines(spark):
+    normal = normalize_lines(clean_lines(raw_lines(spark, GOLDEN + [(None, "Z9", "LOOSE", 2, "2010-05-01 09:00:00", 1.5, "500.0", None)])))
+    sales = dated_sales(normal)
+    assert not {"revenue", "ticket_value"} & set(sales.columns)
+    rows = lambda star: {name: sorted(map(str, df.collect())) for name, df in star.items()}
+    assert rows(star_from_sales(sales)) == rows(star_from_features(line_features(normal)))
