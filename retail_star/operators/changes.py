@@ -26,8 +26,16 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def apply_changes(old: DataFrame, changes: DataFrame) -> DataFrame:
-    """``old`` after the changes that :func:`row_changes` found."""
-    signed = F.when(F.col("change") == "insert", F.col("copies")).otherwise(-F.col("copies")).alias("_n")
-    both = old.withColumn("_n", F.lit(1).cast("bigint")).unionByName(changes.select(*old.columns, signed))
-    counted = both.groupBy(*old.columns).agg(F.sum("_n").alias("_n")).where("_n > 0")
-    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_n"))).select(*old.columns)
+    """``old`` after the changes that :func:`row_changes` found. Inserts are added; only rows
+    that may equal a deleted one, by a hash, are counted."""
+    def repeated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_n"))).select(*old.columns)
+
+    deleted, inserted = changes.where("change = 'delete'"), changes.where("change = 'insert'")
+    hashed = old.withColumn("_hash", F.xxhash64(*old.columns))
+    hashes = deleted.select(F.xxhash64(*old.columns).alias("_hash")).distinct()
+    staying = hashed.join(hashes, "_hash", "left_anti").select(*old.columns)
+    found = hashed.join(hashes, "_hash", "left_semi").select(*old.columns, F.lit(1).cast("bigint").alias("_n"))
+    counted = found.unionByName(deleted.select(*old.columns, (-F.col("copies")).alias("_n"))).groupBy(*old.columns).agg(
+        F.sum("_n").alias("_n")).where("_n > 0")
+    return staying.unionByName(repeated(counted)).unionByName(repeated(inserted.withColumn("_n", F.col("copies").cast("bigint"))))
