@@ -15,7 +15,7 @@ from retail_star.operators.costs import cost_sales
 from retail_star.operators.forecast import HORIZON, forecast_demand, month_number
 from retail_star.operators.joins import join_dimension
 from retail_star.plans.jobs import (
-    DEFAULT_DATABASE, adopt_warehouse, current_star, fact_part, folders_of_parts, merge_batch, merge_once)
+    DEFAULT_DATABASE, adopt_warehouse, current_star, fact_part, fingerprints_by, folders_of_parts, merge_batch, merge_once)
 from retail_star.session import materialize, new_work_dir
 from retail_star.sinks.publish import PART, publish_tables, published_paths
 from retail_star.sources.tables import STAR_SCHEMAS, read_invoice_lines, read_table, read_warehouse, read_warehouse_table
@@ -59,13 +59,24 @@ def warehouse_restatement_report(spark: SparkSession, folder: str) -> DataFrame:
     return restated_months(before, current_star(spark, root), batch_fact)
 
 
+def _delivered_lines(backlog: DataFrame, period: str) -> DataFrame:
+    """Raw lines without copies over the whole backlog, with the period in which they arrived."""
+    first = mark_few_duplicates(canonical_lines(backlog)).where(~F.col("_duplicate")).drop("_duplicate")
+    return first.withColumn("_delivery", F.date_format("received_at", period))
+
+
+def delivery_fingerprints(backlog: DataFrame, period: str = MONTHS) -> dict[str, str]:
+    """Fingerprints of the batches that :func:`deliveries_of` gives, without writing their lines."""
+    return fingerprints_by(_delivered_lines(backlog, period), "_delivery")
+
+
 def deliveries_of(spark: SparkSession, backlog: DataFrame, period: str = MONTHS) -> dict[str, DataFrame]:
     """Raw lines without copies, by the period in which they arrived, in order of time.
     Copies are dropped over the whole backlog."""
-    first = mark_few_duplicates(canonical_lines(backlog)).where(~F.col("_duplicate")).drop("_duplicate")
+    delivered = _delivered_lines(backlog, period)
     path = new_work_dir(spark, "backlog")
-    first.withColumn("_delivery", F.date_format("received_at", period)).write.partitionBy("_delivery").parquet(path)
-    lines = spark.read.schema(first.schema.add("_delivery", "string")).parquet(path)
+    delivered.write.partitionBy("_delivery").parquet(path)
+    lines = spark.read.schema(delivered.schema).parquet(path)
     names = [row[0] for row in lines.select("_delivery").distinct().orderBy("_delivery").collect()]
     return {name: lines.where(F.col("_delivery") == name).drop("_delivery") for name in names}
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from retail_star.operators.joins import join_dimension
 from retail_star.plans.jobs import (
     DEFAULT_DATABASE, adopt_warehouse, batch_fingerprint, current_star, fact_part, merge_batch)
-from retail_star.plans.maintenance import MONTHS, QUARTERS, backfill, deliveries_of
+from retail_star.plans.maintenance import MONTHS, QUARTERS, backfill, deliveries_of, delivery_fingerprints
 from retail_star.session import new_work_dir, side_by_side
 from retail_star.sinks.publish import PART, publications, publish_tables, published_paths, quote_ident, record_run
 from retail_star.sources.tables import STAR_SCHEMAS, read_invoice_lines, read_table
@@ -48,7 +48,7 @@ def withdraw_deliveries(spark: SparkSession, backlog: DataFrame, withdrawn: Coll
     """
     warehouse = f"{root}/warehouse"
     history = publications(spark, warehouse)
-    before = _fingerprints(deliveries_of(spark, backlog, period))
+    before = delivery_fingerprints(backlog, period)
     noted = set().union(*[batches for batches, _ in history])
     left = backlog.where(~F.date_format("received_at", period).isin(*withdrawn))
     deliveries = {name: lines for name, lines in deliveries_of(spark, left, period).items() if before[name] in noted}

@@ -120,3 +120,10 @@ def test_a_copy_is_brought_up_to_date_by_its_changes(spark, monkeypatch):
     after = publish.published_paths(spark, f"{copy}/warehouse")
     assert len(set(before["fact_ventas"]) - set(after["fact_ventas"])) == 1 and before["dim_fecha"] == after["dim_fecha"]
     assert _rows(jobs.current_star(spark, copy)["fact_ventas"]) == _rows(fewer["fact_ventas"])
+
+
+def test_fingerprints_of_deliveries_need_no_copy_of_their_lines(spark):
+    backlog = spark.createDataFrame(BACKLOG, INVOICE_LINES_SCHEMA)
+    found = {name: jobs.batch_fingerprint(lines) for name, lines in maintenance.deliveries_of(spark, backlog).items()}
+    assert len(found) == 2 and maintenance.delivery_fingerprints(backlog) == found
+    assert jobs.batch_fingerprint(backlog.limit(0)) == "0mNone"
