@@ -72,3 +72,10 @@ def test_lines_without_copies_are_told_apart_by_hashes(spark):
     assert found.isdisjoint(r["line_no"] for r in alone.collect()) and alone.count() + len(found) == 2000
     marked = mark_few_duplicates(lines, ["text", "price"]).where("_duplicate")
     assert {r["line_no"] for r in marked.collect()} == set(range(200, 2001, 100))
+
+
+def test_lines_are_computed_once_more_to_mark_few_copies(spark):
+    lines = spark.range(1, 101).select(F.col("id").alias("line_no"), (F.col("id") % 90).alias("text"))
+    marked = mark_few_duplicates(lines, ["text"])
+    assert marked._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert {r["line_no"] for r in marked.where("_duplicate").collect()} == set(range(91, 101))
